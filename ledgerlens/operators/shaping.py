@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import percent, truncated_mean
+from ledgerlens.functions import percent, truncated_mean, truncated_quotient
 
 
 def _col(c: Column | str) -> Column:
@@ -178,4 +178,5 @@ def with_moving_mean(
     Early rows use the shorter frame they have.
     """
     w = Window.orderBy(*order).rowsBetween(-(rows - 1), Window.currentRow)
-    return df.withColumn(name, truncated_mean(value).over(w).cast("bigint"))
+    mean = truncated_quotient(F.sum(value).over(w), F.count(value).over(w))
+    return df.withColumn(name, mean.cast("bigint"))
