@@ -48,7 +48,9 @@ from ledgerlens.plans._common import (
 VIP = (12, 5000)
 REGULAR = (6, 1000)
 
-_BY_REVENUE = F.col("total_revenue").desc_nulls_last()
+
+def _by_revenue() -> F.Column:
+    return F.col("total_revenue").desc_nulls_last()
 
 
 def customer_overview(
@@ -79,7 +81,7 @@ def customer_overview(
         "total_revenue",
         "total_quantity",
         rounded_ratio("total_revenue", "amount_count").alias("avg_order_value"),
-    ).orderBy(_BY_REVENUE)
+    ).orderBy(_by_revenue())
 
 
 CUSTOMER_OVERVIEW_SQL = f"""
@@ -130,7 +132,7 @@ def customer_segments(
         month_span("first_order_date", "last_order_date").alias("lifespan_months"),
         "total_revenue",
     )
-    return rows.withColumn("customer_segment", _segment(vip, regular)).orderBy(_BY_REVENUE)
+    return rows.withColumn("customer_segment", _segment(vip, regular)).orderBy(_by_revenue())
 
 
 def _segments_sql(vip: tuple[int, int] = VIP, regular: tuple[int, int] = REGULAR) -> str:
@@ -167,7 +169,7 @@ def segment_summary(
         F.count("customer_key").alias("total_customers"),
         exact_sum("total_revenue").alias("total_revenue"),
     )
-    return with_share(summary, "total_revenue", "revenue_share_pct").orderBy(_BY_REVENUE)
+    return with_share(summary, "total_revenue", "revenue_share_pct").orderBy(_by_revenue())
 
 
 def _segment_summary_sql(vip: tuple[int, int] = VIP, regular: tuple[int, int] = REGULAR) -> str:
@@ -233,7 +235,7 @@ def _attribute_share(sales: DataFrame, customers: DataFrame, attribute: str, sha
     )
     if share:
         rows = with_share(rows, "total_revenue", "revenue_share_pct")
-    return rows.orderBy(_BY_REVENUE)
+    return rows.orderBy(_by_revenue())
 
 
 def _attribute_share_sql(attribute: str, share: bool) -> str:
@@ -318,7 +320,7 @@ def age_group_revenue(
             "total_revenue",
             rounded_ratio("total_revenue", "amount_count").alias("avg_order_value"),
         )
-        .orderBy(_BY_REVENUE)
+        .orderBy(_by_revenue())
     )
 
 

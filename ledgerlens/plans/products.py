@@ -38,7 +38,11 @@ from ledgerlens.operators import (
 )
 from ledgerlens.plans._common import sql_line_avg, sql_pct, sql_ratio, sql_trunc_mean, star_job
 
-_BY_REVENUE = F.col("total_revenue").desc_nulls_last()
+
+def _by_revenue() -> F.Column:
+    return F.col("total_revenue").desc_nulls_last()
+
+
 _JOIN = "FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key"
 
 
@@ -69,7 +73,7 @@ def product_overview(sales: DataFrame, products: DataFrame) -> DataFrame:
         "total_revenue",
         rounded_ratio("total_revenue", "amount_count").alias("avg_order_value"),
         _profit().alias("total_profit"),
-    ).orderBy(_BY_REVENUE)
+    ).orderBy(_by_revenue())
 
 
 PRODUCT_OVERVIEW_SQL = f"""
@@ -93,12 +97,13 @@ def _name_category_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-_NAME_ORDER = [F.col("product_name").asc_nulls_first(), F.col("category").asc_nulls_first()]
+def _name_order() -> list[F.Column]:
+    return [F.col("product_name").asc_nulls_first(), F.col("category").asc_nulls_first()]
 
 
 def top_products_labelled(sales: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` best (product name, category) pairs by revenue, labelled ``Top n``."""
-    best = top_rows(_name_category_revenue(sales, products), [_BY_REVENUE, *_NAME_ORDER], n)
+    best = top_rows(_name_category_revenue(sales, products), [_by_revenue(), *_name_order()], n)
     return best.withColumn("performance_label", F.lit(f"Top {n}"))
 
 
@@ -106,7 +111,7 @@ def bottom_products_labelled(sales: DataFrame, products: DataFrame, n: int = 5)
     """The ``n`` worst sold pairs by revenue (NULL lowest), labelled ``Bottom n``."""
     worst = top_rows(
         _name_category_revenue(sales, products),
-        [F.col("total_revenue").asc_nulls_first(), *_NAME_ORDER],
+        [F.col("total_revenue").asc_nulls_first(), *_name_order()],
         n,
     )
     return worst.withColumn("performance_label", F.lit(f"Bottom {n}"))
@@ -137,7 +142,7 @@ def top_bottom_products(sales: DataFrame, products: DataFrame, n: int = 5) -> Da
     ends = extremes(
         _name_category_revenue(sales, products), "total_revenue", n, f"Top {n}", f"Bottom {n}"
     )
-    return ends.orderBy(_BY_REVENUE, *_NAME_ORDER)
+    return ends.orderBy(_by_revenue(), *_name_order())
 
 
 TOP_BOTTOM_PRODUCTS_SQL = f"""
@@ -174,7 +179,7 @@ def category_share(sales: DataFrame, products: DataFrame) -> DataFrame:
         exact_sum("quantity").alias("total_quantity"),
         exact_sum("sales_amount").alias("total_revenue"),
     )
-    return with_share(totals, "total_revenue", "revenue_share_pct").orderBy(_BY_REVENUE)
+    return with_share(totals, "total_revenue", "revenue_share_pct").orderBy(_by_revenue())
 
 
 CATEGORY_SHARE_SQL = f"""
@@ -203,7 +208,7 @@ def subcategory_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     return with_share(
         rows, "total_revenue", "revenue_share_within_category_pct", within=["category"]
-    ).orderBy(F.col("category").asc_nulls_first(), _BY_REVENUE, F.col("subcategory").asc_nulls_first())
+    ).orderBy(F.col("category").asc_nulls_first(), _by_revenue(), F.col("subcategory").asc_nulls_first())
 
 
 SUBCATEGORY_SHARE_SQL = f"""
@@ -233,7 +238,7 @@ def product_vs_average(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     return compare_to_mean(
         rows, "total_revenue", "overall_avg_revenue", "diff_from_avg", "performance_vs_avg"
-    ).orderBy(_BY_REVENUE)
+    ).orderBy(_by_revenue())
 
 
 PRODUCT_VS_AVERAGE_SQL = f"""
@@ -267,7 +272,7 @@ def product_line_performance(sales: DataFrame, products: DataFrame) -> DataFrame
         "total_revenue",
         rounded_ratio("total_revenue", "amount_count").alias("avg_revenue_per_order"),
     )
-    return with_share(rows, "total_revenue", "revenue_share_pct").orderBy(_BY_REVENUE)
+    return with_share(rows, "total_revenue", "revenue_share_pct").orderBy(_by_revenue())
 
 
 PRODUCT_LINE_PERFORMANCE_SQL = f"""
@@ -307,7 +312,7 @@ def category_monthly_trend(sales: DataFrame, products: DataFrame) -> DataFrame:
         month_name("order_month").alias("month_name"),
         "category",
         "total_revenue",
-    ).orderBy("order_year", "order_month", _BY_REVENUE, F.col("category").asc_nulls_first())
+    ).orderBy("order_year", "order_month", _by_revenue(), F.col("category").asc_nulls_first())
 
 
 CATEGORY_MONTHLY_TREND_SQL = f"""

@@ -11,7 +11,7 @@ repairs rows.
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,18 +161,53 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-@dataclass(frozen=True)
 class Star:
-    """The three tables of one star schema, as lazy DataFrames."""
+    """The three tables of one star schema, as lazy DataFrames.
 
-    sales: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    namespace: str = DEFAULT_NAMESPACE
-    #: ``BASE TABLE`` when the tables were read from storage, ``VIEW`` when they are
-    #: derived DataFrames handed in by a caller.
-    table_type: str = "VIEW"
-    files: tuple[str, ...] = field(default=(), compare=False)
+    A star read from storage loads (and validates) each table the first time a
+    report asks for it, so a report over one table never opens the other two.
+    """
+
+    _TABLES = {"sales": "fact_sales", "customers": "dim_customers", "products": "dim_products"}
+
+    def __init__(
+        self,
+        sales: DataFrame | None = None,
+        customers: DataFrame | None = None,
+        products: DataFrame | None = None,
+        namespace: str = DEFAULT_NAMESPACE,
+        table_type: str = "VIEW",
+        files: tuple[str, ...] = (),
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        self._frames = {"sales": sales, "customers": customers, "products": products}
+        self._loader = loader
+        #: Namespace the tables are reported under.
+        self.namespace = namespace
+        #: ``BASE TABLE`` when the tables were read from storage, ``VIEW`` when they
+        #: are derived DataFrames handed in by a caller.
+        self.table_type = table_type
+        self.files = files
+
+    def _get(self, role: str) -> DataFrame:
+        df = self._frames[role]
+        if df is None:
+            if self._loader is None:
+                raise ValueError(f"star has no {self._TABLES[role]} table")
+            df = self._frames[role] = self._loader(self._TABLES[role])
+        return df
+
+    @property
+    def sales(self) -> DataFrame:
+        return self._get("sales")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers")
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("products")
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -215,13 +250,11 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def read_star(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> Star:
-    """Read ``fact_sales``, ``dim_customers`` and ``dim_products`` stored under ``root``."""
+    """The star stored under ``root``; each table is read and validated on first use."""
     return Star(
-        read_table(spark, root, "fact_sales"),
-        read_table(spark, root, "dim_customers"),
-        read_table(spark, root, "dim_products"),
         namespace=namespace,
         table_type="BASE TABLE",
+        loader=lambda table: read_table(spark, root, table),
     )
 
 
@@ -259,7 +292,3 @@ def pin_snapshot(spark: SparkSession, star: Star) -> tuple[Star, str]:
         files=tuple(all_files),
     )
     return snap, digest.hexdigest()[:16]
-
-
-def with_namespace(star: Star, namespace: str) -> Star:
-    return replace(star, namespace=namespace)
