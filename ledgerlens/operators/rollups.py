@@ -128,12 +128,16 @@ def by_dimension_key(rollup: KeyRollup) -> DataFrame:
     dim_types = {f.name: f.dataType for f in rollup.enriched.schema.fields}
     null_attrs = [F.lit(None).cast(dim_types[a]).alias(a) for a in attrs]
     if with_orders:
-        unknown = rollup.enriched.where(
-            F.col("dim_key").isNull() & F.col(key).isNotNull()
-        ).select(key)
+        # Keys without a dimension row, the NULL key included (one row per key, and
+        # normally few).  A null-safe semi-join with them keeps only the unmatched
+        # lines -- Spark pushes it down to the scan and broadcasts the keys when they
+        # are small -- so only those lines are aggregated a second time.
+        unmatched_keys = rollup.enriched.where(F.col("dim_key").isNull()).select(
+            F.col(key).alias("_unmatched_key")
+        )
         pairs = rollup.pairs
-        lines = pairs.where(F.col(key).isNull()).unionByName(
-            pairs.join(unknown, key, "left_semi")
+        lines = pairs.join(
+            unmatched_keys, pairs[key].eqNullSafe(unmatched_keys["_unmatched_key"]), "left_semi"
         )
         unmatched = lines.groupBy(F.lit(None).cast(T.LongType()).alias(key)).agg(
             *_merged(measures), F.countDistinct("order_number").alias("total_orders")

@@ -81,7 +81,7 @@ def customer_overview(
         "total_revenue",
         "total_quantity",
         rounded_ratio("total_revenue", "amount_count").alias("avg_order_value"),
-    ).orderBy(_by_revenue())
+    ).orderBy(_by_revenue(), F.col("customer_key").asc_nulls_first())
 
 
 CUSTOMER_OVERVIEW_SQL = f"""
@@ -132,7 +132,9 @@ def customer_segments(
         month_span("first_order_date", "last_order_date").alias("lifespan_months"),
         "total_revenue",
     )
-    return rows.withColumn("customer_segment", _segment(vip, regular)).orderBy(_by_revenue())
+    return rows.withColumn("customer_segment", _segment(vip, regular)).orderBy(
+        _by_revenue(), F.col("customer_key").asc_nulls_first()
+    )
 
 
 def _segments_sql(vip: tuple[int, int] = VIP, regular: tuple[int, int] = REGULAR) -> str:

@@ -73,7 +73,7 @@ def product_overview(sales: DataFrame, products: DataFrame) -> DataFrame:
         "total_revenue",
         rounded_ratio("total_revenue", "amount_count").alias("avg_order_value"),
         _profit().alias("total_profit"),
-    ).orderBy(_by_revenue())
+    ).orderBy(_by_revenue(), F.col("product_key").asc_nulls_first())
 
 
 PRODUCT_OVERVIEW_SQL = f"""
@@ -238,7 +238,7 @@ def product_vs_average(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     return compare_to_mean(
         rows, "total_revenue", "overall_avg_revenue", "diff_from_avg", "performance_vs_avg"
-    ).orderBy(_by_revenue())
+    ).orderBy(_by_revenue(), F.col("product_key").asc_nulls_first())
 
 
 PRODUCT_VS_AVERAGE_SQL = f"""
