@@ -5,8 +5,9 @@ the report's grain (segments, countries, months, products).  Where an operator n
 a value over *all* rows -- a grand total, an overall mean, a rank -- it is written so
 that no single task receives more than a bounded number of rows:
 
-- grand totals and overall means come from a one-row scalar subquery, which Spark
-  evaluates once and inlines, instead of a window with no partition key;
+- an overall mean over products comes from a one-row scalar subquery, which Spark
+  evaluates once and inlines, instead of a window with no partition key (shares are
+  taken of small grouped results, where a window over those few rows is cheaper);
 - rankings first take the top ``n`` rows with a distributed top-k (each partition
   keeps its own ``n`` best), then rank only those.
 """
@@ -33,15 +34,18 @@ def with_share(
 ) -> DataFrame:
     """Add ``name`` = ``100 * value / total`` to two places, NULL on a zero total.
 
-    Without ``within`` the total is the sum over all rows, computed as a scalar
-    subquery; with ``within`` it is the sum over rows sharing those columns, a window
-    partitioned by them (NULL is its own partition).
+    The total is the sum over all rows, or with ``within`` over the rows sharing those
+    columns (NULL is its own group).  Shares are taken of grouped results -- segments,
+    countries, categories, product lines -- whose row count the grouping column's
+    domain bounds, so the total is a window over those few rows: one small exchange,
+    and the aggregation below it runs once.
     """
-    if within:
-        total = F.sum(value).over(Window.partitionBy(*within))
-    else:
-        total = df.select(F.sum(value)).scalar()
-    return df.withColumn(name, percent(F.col(value), total))
+    total = F.sum(value).over(Window.partitionBy(*within))
+    return (
+        df.withColumn("_share_total", total)
+        .withColumn(name, percent(F.col(value), F.col("_share_total")))
+        .drop("_share_total")
+    )
 
 
 def classify(rules: Sequence[tuple[Column, str]], default: str) -> Column:
