@@ -58,8 +58,8 @@ def rounded_ratio(
 
     The rounding is done on the exact rational value: with ``s = 10**places`` the
     result is ``sign * floor((2*m*s*|n| + |d|) / (2*|d|)) / s``.  The arithmetic runs
-    in ``decimal(38,0)``, so 64-bit totals of any size are safe, and the final
-    division by ``s`` is the correctly rounded double of the decimal result.
+    in ``decimal(38,0)``, so 64-bit totals of any size are safe, and the result is
+    converted to the double nearest the rounded decimal.
     NULL when the denominator is 0 or NULL, or the numerator is NULL.
     """
     n, d = _col(numerator), _col(denominator)
@@ -70,7 +70,9 @@ def rounded_ratio(
     bottom = abs_d * F.lit(2).cast(_EXACT)
     floor_q = ((top - top % bottom) / bottom).cast(_EXACT)
     sign = (F.signum(n) * F.signum(d)).cast(_EXACT)
-    return F.when(d != 0, (floor_q * sign).cast("double") / F.lit(float(scale)))
+    # Divide in decimal, then convert once: the double is the nearest to the exact value.
+    rounded = (floor_q * sign) / F.lit(scale).cast(_EXACT)
+    return F.when(d != 0, rounded.cast("double"))
 
 
 def percent(numerator: Column | str, denominator: Column | str) -> Column:
