@@ -43,6 +43,11 @@ def _sum(name: str) -> Column:
     return F.sum(name).cast("bigint")
 
 
+def _sum_where(condition: Column, name: str, sign: int = 1) -> Column:
+    """Sum of ``sign * name`` over the lines meeting ``condition``; 0 when there are none."""
+    return F.coalesce(F.sum(F.when(condition, F.col(name) * sign)), F.lit(0)).cast("bigint")
+
+
 #: Measures over order lines that survive a two-step aggregation exactly.
 MEASURES: dict[str, Measure] = {
     m.name: m
@@ -53,6 +58,20 @@ MEASURES: dict[str, Measure] = {
         Measure("line_count", lambda: F.count(F.lit(1)), _sum),
         Measure("first_order_date", lambda: F.min("order_date"), F.min),
         Measure("last_order_date", lambda: F.max("order_date"), F.max),
+        # Sales and returns apart: returns are booked as negative lines.
+        Measure("sold_quantity", lambda: _sum_where(F.col("quantity") > 0, "quantity"), _sum),
+        Measure(
+            "returned_quantity", lambda: _sum_where(F.col("quantity") < 0, "quantity", -1), _sum
+        ),
+        Measure("return_lines", lambda: F.count(F.when(F.col("quantity") < 0, 1)), _sum),
+        Measure(
+            "gross_revenue", lambda: _sum_where(F.col("sales_amount") > 0, "sales_amount"), _sum
+        ),
+        Measure(
+            "returned_revenue",
+            lambda: _sum_where(F.col("sales_amount") < 0, "sales_amount", -1),
+            _sum,
+        ),
     )
 }
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
@@ -23,6 +23,7 @@ from ledgerlens.functions import (
     exact_sum,
     full_name,
     month_span,
+    percent,
     rounded_ratio,
     years_between,
 )
@@ -375,6 +376,64 @@ SELECT buyer_type, total_customers,
 FROM g ORDER BY total_customers DESC
 """
 
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Buyers per month of first order, and how many of them buy again later.
+
+    A buyer is a non-NULL fact customer key (unknown keys included); only dated lines
+    count.  A buyer's cohort is the calendar month of their first order.  For each
+    cohort and each ``months_since_first`` (calendar months after the cohort month,
+    0 for the cohort month itself) ``active_customers`` counts the cohort's buyers with
+    a line in that month, ``cohort_customers`` the cohort's size and ``retention_pct``
+    the share of the cohort still active.  Months without an active buyer have no row.
+    Ordered by cohort, then months since first.
+
+    The lines are first reduced to distinct ``(customer, month)`` pairs (combined
+    map-side, so the guest account becomes one row per month and task); each buyer's
+    first month is then a window over at most one row per calendar month.
+    """
+    month_index = (F.year("order_date") * 12 + F.month("order_date") - 1).cast("bigint")
+    active = (
+        sales.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+        .select("customer_key", month_index.alias("month_index"))
+        .distinct()
+    )
+    first = F.min("month_index").over(Window.partitionBy("customer_key"))
+    grid = (
+        active.withColumn("cohort_index", first)
+        .groupBy("cohort_index", (F.col("month_index") - F.col("cohort_index")).alias("months_since_first"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    # Every buyer is active in the cohort month, so that cell is the cohort's size.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_index")
+    )
+    return (
+        grid.withColumn("cohort_customers", size)
+        .select(
+            F.floor(F.col("cohort_index") / 12).cast("bigint").alias("cohort_year"),
+            (F.col("cohort_index") % 12 + 1).cast("bigint").alias("cohort_month"),
+            "months_since_first",
+            "active_customers",
+            "cohort_customers",
+            percent("active_customers", "cohort_customers").alias("retention_pct"),
+        )
+        .orderBy("cohort_year", "cohort_month", "months_since_first")
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT customer_key, year(order_date) * 12 + month(order_date) - 1 AS m
+  FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL
+), f AS (SELECT customer_key, min(m) AS c FROM a GROUP BY customer_key),
+g AS (SELECT f.c, a.m - f.c AS k, count(*) AS n FROM a JOIN f USING (customer_key) GROUP BY 1, 2),
+s AS (SELECT c, n AS n0 FROM g WHERE k = 0)
+SELECT (g.c // 12)::BIGINT AS cohort_year, (g.c % 12 + 1)::BIGINT AS cohort_month,
+       g.k::BIGINT AS months_since_first, g.n::BIGINT AS active_customers,
+       s.n0::BIGINT AS cohort_customers, {sql_pct('g.n', 's.n0')} AS retention_pct
+FROM g JOIN s USING (c) ORDER BY 1, 2, 3
+"""
+
 customer_overview_job = star_job(customer_overview, "sales", "customers")
 customer_segments_job = star_job(customer_segments, "sales", "customers")
 segment_summary_job = star_job(segment_summary, "sales", "customers")
@@ -384,6 +443,7 @@ gender_share_job = star_job(gender_share, "sales", "customers")
 revenue_by_marital_status_job = star_job(revenue_by_marital_status, "sales", "customers")
 age_group_revenue_job = star_job(age_group_revenue, "sales", "customers")
 buyer_retention_job = star_job(buyer_retention, "sales")
+customer_cohort_retention_job = star_job(customer_cohort_retention, "sales")
 
 #: The customer report, in presentation order: name -> (report, star attributes).
 REPORTS = {
@@ -409,4 +469,5 @@ SQL = {
     "revenue_by_marital_status": REVENUE_BY_MARITAL_STATUS_SQL,
     "age_group_revenue": AGE_GROUP_REVENUE_SQL,
     "buyer_retention": BUYER_RETENTION_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
 }

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import customers, exploration, products, quality, trends
+from ledgerlens.plans import customers, exploration, operations, products, quality, trends
 from tests.conftest import duck_connection, normalise
 
-MODULES = (exploration, trends, customers, products, quality)
+MODULES = (exploration, trends, customers, products, quality, operations)
 CASES = [(m, name) for m in MODULES for name in m.SQL]
 
 
@@ -26,6 +26,8 @@ ORDERED = {
     "running_revenue", "seasonality", "weekday_revenue", "customer_ranking",
     "top_products_labelled", "bottom_products_labelled", "subcategory_share",
     "category_monthly_trend", "column_inventory", "table_inventory",
+    "customer_cohort_retention", "shipping_delay_profile", "late_line_report",
+    "return_rate_by_product", "return_rate_by_category", "price_consistency_audit",
 }
 
 
