@@ -20,6 +20,7 @@ from ledgerlens.operators.rollups import (
 from ledgerlens.operators.shaping import (
     classify,
     compare_to_mean,
+    distinct_total,
     extremes,
     rank_leaders,
     top_rows,
@@ -38,6 +39,7 @@ __all__ = [
     "catalog_table_profile",
     "classify",
     "compare_to_mean",
+    "distinct_total",
     "duplicate_audit",
     "enrich",
     "extremes",

@@ -119,6 +119,24 @@ def extremes(
     )
 
 
+def distinct_total(df: DataFrame, column: str) -> Column:
+    """Number of distinct non-NULL values of ``column`` in ``df``, as a scalar subquery.
+
+    Several exact distinct counts in one aggregation make Spark copy every input row
+    once per counted column (an ``Expand``) before the first aggregation.  As separate
+    scalar subqueries each count reads only its own column, deduplicates it through
+    its own shuffle and runs concurrently with the others, so the rows are never
+    multiplied.
+    """
+    return (
+        df.select(column)
+        .where(F.col(column).isNotNull())
+        .distinct()
+        .agg(F.count(F.lit(1)))
+        .scalar()
+    )
+
+
 def compare_to_mean(
     df: DataFrame,
     value: str,

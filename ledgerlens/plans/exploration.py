@@ -28,6 +28,7 @@ from ledgerlens.functions import (
 )
 from ledgerlens.operators import (
     by_attributes,
+    distinct_total,
     enrich,
     profile_columns,
     profile_tables,
@@ -260,16 +261,24 @@ def overall_kpis(sales: DataFrame) -> DataFrame:
     """Orders, buyers, products, revenue, quantity and truncated mean unit price.
 
     Counts use the fact's own keys, so keys unknown to a dimension are included.
-    The price average is over lines, not weighted by quantity.
+    The price average is over lines, not weighted by quantity.  Each distinct count
+    is its own single-column scalar subquery rather than one of three distinct
+    aggregates in a single pass, which Spark would run by copying every line three
+    more times.
     """
-    return sales.agg(
-        F.countDistinct("order_number").alias("total_orders"),
-        F.countDistinct("customer_key").alias("total_customers"),
-        F.countDistinct("product_key").alias("total_products"),
+    sums = sales.agg(
         exact_sum("sales_amount").alias("total_revenue"),
         exact_sum("quantity").alias("total_quantity"),
         truncated_mean("price").cast("bigint").alias("avg_unit_price"),
     )
+    return sums.select(
+        distinct_total(sales, "order_number").alias("total_orders"),
+        distinct_total(sales, "customer_key").alias("total_customers"),
+        distinct_total(sales, "product_key").alias("total_products"),
+        "total_revenue",
+        "total_quantity",
+        "avg_unit_price",
+    )
 
 
 OVERALL_KPIS_SQL = f"""

@@ -44,3 +44,9 @@ def test_scan_reads_only_needed_columns(star):
 def test_sketch_kpis_use_no_exact_distinct(star):
     plan = quality.overall_kpis_approx(star.sales)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_headline_distinct_counts_do_not_copy_lines(star):
+    plan = exploration.overall_kpis(star.sales)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
+    assert plan.count("scalar-subquery") == 3
