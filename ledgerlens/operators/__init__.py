@@ -24,6 +24,7 @@ from ledgerlens.operators.shaping import (
     extremes,
     rank_leaders,
     top_rows,
+    with_distinct_counts,
     with_lag_change,
     with_moving_mean,
     with_running_total,
@@ -50,6 +51,7 @@ __all__ = [
     "rank_leaders",
     "rollup_by_key",
     "top_rows",
+    "with_distinct_counts",
     "with_lag_change",
     "with_moving_mean",
     "with_running_total",

@@ -137,6 +137,38 @@ def distinct_total(df: DataFrame, column: str) -> Column:
     )
 
 
+def with_distinct_counts(
+    base: DataFrame, lines: DataFrame, by: Sequence[str], counts: dict[str, str]
+) -> DataFrame:
+    """Add to ``base`` the number of distinct non-NULL values of columns of ``lines``.
+
+    ``base`` has one row per group of ``lines`` by the ``by`` columns; for each
+    ``name: column`` of ``counts`` it gains ``name``, the distinct non-NULL ``column``
+    values of that group (0 when there are none).  Each count deduplicates
+    ``(group, value)`` pairs through its own shuffle and joins back at group grain
+    (NULL groups match NULL groups), so the lines are never copied once per counted
+    column as in a single aggregation with several distinct aggregates.
+    """
+    out = base
+    for name, column in counts.items():
+        renamed = [F.col(k).alias(f"_group_{i}") for i, k in enumerate(by)]
+        per_group = (
+            lines.where(F.col(column).isNotNull())
+            .select(*by, column)
+            .distinct()
+            .groupBy(*by)
+            .agg(F.count(F.lit(1)).alias(name))
+            .select(*renamed, name)
+        )
+        condition = [F.col(k).eqNullSafe(F.col(f"_group_{i}")) for i, k in enumerate(by)]
+        out = (
+            out.join(per_group, condition, "left")
+            .drop(*[f"_group_{i}" for i in range(len(by))])
+            .withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+        )
+    return out
+
+
 def compare_to_mean(
     df: DataFrame,
     value: str,

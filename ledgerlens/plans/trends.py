@@ -26,7 +26,12 @@ from ledgerlens.functions import (
     weekday_name,
     weekday_number,
 )
-from ledgerlens.operators import with_lag_change, with_moving_mean, with_running_total
+from ledgerlens.operators import (
+    with_distinct_counts,
+    with_lag_change,
+    with_moving_mean,
+    with_running_total,
+)
 from ledgerlens.plans._common import sql_line_avg, sql_pct, sql_trunc_mean, star_job
 
 
@@ -43,16 +48,27 @@ def _monthly_revenue(sales: DataFrame) -> DataFrame:
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:
-    """Revenue, distinct orders, distinct buyers and quantity per calendar month."""
-    monthly = dated_lines(sales).groupBy(
+    """Revenue, distinct orders, distinct buyers and quantity per calendar month.
+
+    The sums are one aggregation; orders and buyers are each counted from their own
+    distinct ``(month, key)`` pairs and joined back by month.
+    """
+    lines = dated_lines(sales).select(
         order_year("order_date").alias("order_year"),
         order_month("order_date").alias("order_month"),
-    ).agg(
+        "order_number",
+        "customer_key",
+        "sales_amount",
+        "quantity",
+    )
+    period = ["order_year", "order_month"]
+    sums = lines.groupBy(*period).agg(
         exact_sum("sales_amount").alias("total_revenue"),
-        F.countDistinct("order_number").alias("total_orders"),
-        F.countDistinct("customer_key").alias("total_customers"),
         exact_sum("quantity").alias("total_quantity"),
     )
+    monthly = with_distinct_counts(
+        sums, lines, period, {"total_orders": "order_number", "total_customers": "customer_key"}
+    )
     return monthly.select(
         "order_year",
         "order_month",
@@ -82,17 +98,21 @@ def yearly_trend(sales: DataFrame) -> DataFrame:
     ``avg_order_value`` is, despite its name, a mean per order line, truncated toward
     zero.
     """
-    return (
-        dated_lines(sales)
-        .groupBy(order_year("order_date").alias("order_year"))
-        .agg(
-            exact_sum("sales_amount").alias("total_revenue"),
-            F.countDistinct("order_number").alias("total_orders"),
-            F.countDistinct("customer_key").alias("total_customers"),
-            truncated_mean("sales_amount").cast("bigint").alias("avg_order_value"),
-        )
-        .orderBy("order_year")
+    lines = dated_lines(sales).select(
+        order_year("order_date").alias("order_year"), "order_number", "customer_key",
+        "sales_amount",
+    )
+    sums = lines.groupBy("order_year").agg(
+        exact_sum("sales_amount").alias("total_revenue"),
+        truncated_mean("sales_amount").cast("bigint").alias("avg_order_value"),
+    )
+    yearly = with_distinct_counts(
+        sums, lines, ["order_year"],
+        {"total_orders": "order_number", "total_customers": "customer_key"},
     )
+    return yearly.select(
+        "order_year", "total_revenue", "total_orders", "total_customers", "avg_order_value"
+    ).orderBy("order_year")
 
 
 YEARLY_TREND_SQL = f"""
