@@ -434,6 +434,97 @@ SELECT (g.c // 12)::BIGINT AS cohort_year, (g.c % 12 + 1)::BIGINT AS cohort_mont
 FROM g JOIN s USING (c) ORDER BY 1, 2, 3
 """
 
+def customer_recency_frequency(
+    sales: DataFrame,
+    recent_days: int = 90,
+    lapsing_days: int = 365,
+    repeat_min: int = 2,
+    frequent_min: int = 5,
+    as_of: dt.date | None = None,
+) -> DataFrame:
+    """Buyers and revenue by how recently and how often they ordered.
+
+    A buyer is a non-NULL fact customer key (unknown keys included); only dated lines
+    count.  Recency is measured in days from a buyer's last order date to ``as_of``.
+    Without ``as_of`` it is the latest order date that is not after its own line's
+    load time, so the report describes the data's own end rather than the day it
+    runs, and a mis-keyed future date (which cannot have been ordered before it was
+    loaded) does not move it; tables without ``loaded_at`` use the latest order date.
+    A buyer whose last order date lies after it has negative days and is ``Active``.
+    Up to ``recent_days`` is ``Active``, up to ``lapsing_days`` ``Lapsing``, older
+    ``Lost``.  Frequency counts distinct non-NULL order numbers:
+    ``frequent_min`` or more is ``Frequent``, ``repeat_min`` or more ``Repeat``, fewer
+    ``One-time``.  Per pair of bands: buyers, their revenue, and both as shares of
+    all buyers.  Ordered from the most recent and most frequent band.
+
+    Lines are first reduced to ``(customer, order)`` pairs, which spreads the guest
+    account over its many orders; the latest date is a one-row scalar subquery.
+    """
+    lines = sales.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+    if as_of is not None:
+        latest = F.lit(as_of)
+    else:
+        known = F.col("order_date").isNotNull()
+        if "loaded_at" in sales.columns:
+            known = known & (F.col("order_date") <= F.to_date("loaded_at"))
+        latest = sales.where(known).select(F.max("order_date")).scalar()
+    pairs = lines.groupBy("customer_key", "order_number").agg(
+        F.max("order_date").alias("last_order_date"),
+        exact_sum("sales_amount").alias("revenue"),
+    )
+    buyers = pairs.groupBy("customer_key").agg(
+        F.max("last_order_date").alias("last_order_date"),
+        F.count("order_number").alias("orders"),
+        exact_sum("revenue").alias("revenue"),
+    )
+    days = F.datediff(latest, F.col("last_order_date"))
+    n = F.col("orders")
+    recency = classify([(days <= recent_days, "Active"), (days <= lapsing_days, "Lapsing")], "Lost")
+    frequency = classify([(n >= frequent_min, "Frequent"), (n >= repeat_min, "Repeat")], "One-time")
+    grouped = buyers.groupBy(
+        recency.alias("recency_band"), frequency.alias("frequency_band")
+    ).agg(
+        F.count(F.lit(1)).alias("total_customers"),
+        exact_sum("revenue").alias("total_revenue"),
+    )
+    shared = with_share(
+        with_share(grouped, "total_customers", "customer_share_pct"),
+        "total_revenue",
+        "revenue_share_pct",
+    )
+    rank = {"Active": 0, "Lapsing": 1, "Lost": 2, "Frequent": 0, "Repeat": 1, "One-time": 2}
+    order = F.create_map(*[F.lit(x) for kv in rank.items() for x in kv])
+    return shared.orderBy(order[F.col("recency_band")], order[F.col("frequency_band")])
+
+
+CUSTOMER_RECENCY_FREQUENCY_SQL = f"""
+WITH d AS (SELECT * FROM fact_sales WHERE order_date IS NOT NULL),
+r AS (SELECT max(order_date) AS latest FROM d WHERE order_date <= CAST(loaded_at AS DATE)),
+c AS (
+  SELECT customer_key, max(order_date) AS last_date,
+         count(DISTINCT order_number) AS orders, sum(sales_amount) AS revenue
+  FROM d WHERE customer_key IS NOT NULL GROUP BY customer_key
+), b AS (
+  SELECT CASE WHEN date_diff('day', last_date, (SELECT latest FROM r)) <= 90 THEN 'Active'
+              WHEN date_diff('day', last_date, (SELECT latest FROM r)) <= 365 THEN 'Lapsing'
+              ELSE 'Lost' END AS recency_band,
+         CASE WHEN orders >= 5 THEN 'Frequent' WHEN orders >= 2 THEN 'Repeat'
+              ELSE 'One-time' END AS frequency_band,
+         revenue
+  FROM c
+), g AS (
+  SELECT recency_band, frequency_band, count(*)::BIGINT AS total_customers,
+         sum(revenue)::BIGINT AS total_revenue
+  FROM b GROUP BY 1, 2
+)
+SELECT recency_band, frequency_band, total_customers, total_revenue,
+       {sql_pct('total_customers', '(SELECT sum(total_customers) FROM g)')} AS customer_share_pct,
+       {sql_pct('total_revenue', '(SELECT sum(total_revenue) FROM g)')} AS revenue_share_pct
+FROM g
+ORDER BY CASE recency_band WHEN 'Active' THEN 0 WHEN 'Lapsing' THEN 1 ELSE 2 END,
+         CASE frequency_band WHEN 'Frequent' THEN 0 WHEN 'Repeat' THEN 1 ELSE 2 END
+"""
+
 customer_overview_job = star_job(customer_overview, "sales", "customers")
 customer_segments_job = star_job(customer_segments, "sales", "customers")
 segment_summary_job = star_job(segment_summary, "sales", "customers")
@@ -443,6 +534,7 @@ gender_share_job = star_job(gender_share, "sales", "customers")
 revenue_by_marital_status_job = star_job(revenue_by_marital_status, "sales", "customers")
 age_group_revenue_job = star_job(age_group_revenue, "sales", "customers")
 buyer_retention_job = star_job(buyer_retention, "sales")
+customer_recency_frequency_job = star_job(customer_recency_frequency, "sales")
 customer_cohort_retention_job = star_job(customer_cohort_retention, "sales")
 
 #: The customer report, in presentation order: name -> (report, star attributes).
@@ -470,4 +562,5 @@ SQL = {
     "age_group_revenue": AGE_GROUP_REVENUE_SQL,
     "buyer_retention": BUYER_RETENTION_SQL,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "customer_recency_frequency": CUSTOMER_RECENCY_FREQUENCY_SQL,
 }

@@ -26,7 +26,7 @@ ORDERED = {
     "running_revenue", "seasonality", "weekday_revenue", "customer_ranking",
     "top_products_labelled", "bottom_products_labelled", "subcategory_share",
     "category_monthly_trend", "column_inventory", "table_inventory",
-    "customer_cohort_retention", "shipping_delay_profile", "late_line_report",
+    "customer_cohort_retention", "customer_recency_frequency", "shipping_delay_profile", "late_line_report",
     "return_rate_by_product", "return_rate_by_category", "price_consistency_audit",
 }
 

@@ -119,3 +119,36 @@ def test_fulfilment_reports_need_their_columns(spark, edge):
         operations.shipping_delay_profile(edge.sales)
     with pytest.raises(SchemaError, match="loaded_at"):
         operations.late_line_report(edge.sales)
+
+
+def test_customer_recency_frequency(star):
+    got = rows(customers.customer_recency_frequency(star.sales))
+    assert got == [
+        # The latest dated line is 2024-02-01.  Customer 3's only dated order is that
+        # day (the undated one does not count); customer 1 last ordered 336 days
+        # earlier, customer 2 372 days earlier; the NULL-key line counts no buyer.
+        ("Active", "One-time", 1, -20, 33.33, -1.63),
+        ("Lapsing", "Repeat", 1, 30, 33.33, 2.44),
+        ("Lost", "Repeat", 1, 1220, 33.33, 99.19),
+    ]
+    wider = rows(customers.customer_recency_frequency(star.sales, recent_days=400, repeat_min=3))
+    assert wider == [("Active", "One-time", 3, 1230, 100.0, 100.0)]
+
+
+def test_recency_ignores_dates_ordered_after_loading(spark):
+    # Made-up line: an order date keyed 18 years ahead, loaded in 2023.
+    future = ("8", 10, 2, D(2041, 3, 9), None, None, 100, 1, 100, T(2023, 2, 1, 0))
+    star = star_from_frames(
+        spark.createDataFrame([*LINES, future], FULL_SCHEMA),
+        spark.createDataFrame(EDGE_CUSTOMERS, CUSTOMERS_SCHEMA),
+        spark.createDataFrame(EDGE_PRODUCTS, PRODUCTS_SCHEMA),
+    )
+    got = rows(customers.customer_recency_frequency(star.sales))
+    # The reference stays 2024-02-01; customer 2's last order now lies after it.
+    assert [r[:3] for r in got] == [
+        ("Active", "Repeat", 1), ("Active", "One-time", 1), ("Lapsing", "Repeat", 1)
+    ]
+    fixed = rows(customers.customer_recency_frequency(star.sales, as_of=D(2023, 4, 1)))
+    # Against 2023-04-01 every buyer is recent: customer 1 by 30 days, customers 2 and
+    # 3 with last orders after that day.
+    assert [r[:3] for r in fixed] == [("Active", "Repeat", 2), ("Active", "One-time", 1)]
