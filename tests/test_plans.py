@@ -50,3 +50,9 @@ def test_headline_distinct_counts_do_not_copy_lines(star):
     plan = exploration.overall_kpis(star.sales)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
     assert plan.count("scalar-subquery") == 3
+
+
+@pytest.mark.parametrize("report", [trends.monthly_trend, trends.yearly_trend])
+def test_period_distinct_counts_do_not_copy_lines(star, report):
+    plan = report(star.sales)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
