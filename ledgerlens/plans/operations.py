@@ -10,7 +10,8 @@ got there and what they say about the business around the sale:
   month that was already reported, so this is the list of months to refresh;
 - ``return_rate_by_product`` and ``return_rate_by_category``: quantity and revenue
   booked back as negative lines, against what was sold;
-- ``price_consistency_audit``: lines whose amount is not price times quantity.
+- ``price_consistency_audit``: lines whose amount is not price times quantity;
+- ``basket_size_profile``: orders by how many lines they have, with revenue per order.
 
 All of them are single aggregations of the fact (map-side combined) over a grain
 that the calendar or the dimension bounds; the product reports aggregate by the
@@ -22,9 +23,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import exact_sum, line_average, month_name, order_month, order_year, percent
-from ledgerlens.operators import by_attributes, by_dimension_key, rollup_by_key
-from ledgerlens.plans._common import sql_line_avg, sql_pct, star_job
+from ledgerlens.functions import (
+    exact_sum,
+    line_average,
+    month_name,
+    order_month,
+    order_year,
+    percent,
+    rounded_ratio,
+)
+from ledgerlens.operators import by_attributes, by_dimension_key, rollup_by_key, with_share
+from ledgerlens.plans._common import sql_line_avg, sql_pct, sql_ratio, star_job
 from ledgerlens.plans.trends import dated_lines
 from ledgerlens.sources import validate_table
 
@@ -253,11 +262,68 @@ SELECT year(order_date)::BIGINT AS order_year, count(*)::BIGINT AS lines,
 FROM l GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
+#: Orders with at least this many lines share the last basket size.
+BASKET_MAX_LINES = 5
+
+
+def basket_size_profile(sales: DataFrame, max_lines: int = BASKET_MAX_LINES) -> DataFrame:
+    """Orders by number of lines, with their quantity, revenue and revenue per order.
+
+    An order is a non-NULL order number; every line of it counts, repeated lines and
+    returns included.  ``basket_lines`` is its line count, with ``max_lines`` standing
+    for that many or more.  Lines without an order number belong to no order: they
+    form one row with a NULL ``basket_lines`` and no orders, listed first, so the
+    lines and revenue of all rows add up to the fact's.  ``avg_order_revenue`` is
+    revenue per order (not per line) to two places, and ``order_share_pct`` the share
+    of all orders.
+
+    Lines are summed per order first (one shuffle of per-order partial sums, a NULL
+    order number combined map-side like any hot key); the second aggregation has at
+    most ``max_lines + 1`` groups.
+    """
+    orders = sales.groupBy("order_number").agg(
+        F.count(F.lit(1)).alias("lines"),
+        exact_sum("quantity").alias("quantity"),
+        exact_sum("sales_amount").alias("revenue"),
+    )
+    size = F.when(F.col("order_number").isNotNull(), F.least(F.col("lines"), F.lit(max_lines)))
+    profile = orders.groupBy(size.cast("bigint").alias("basket_lines")).agg(
+        F.count("order_number").alias("total_orders"),
+        exact_sum("lines").alias("total_lines"),
+        exact_sum("quantity").alias("total_quantity"),
+        exact_sum("revenue").alias("total_revenue"),
+    )
+    averaged = profile.withColumn(
+        "avg_order_revenue", rounded_ratio("total_revenue", "total_orders")
+    )
+    return with_share(averaged, "total_orders", "order_share_pct").orderBy(
+        F.col("basket_lines").asc_nulls_first()
+    )
+
+
+BASKET_SIZE_PROFILE_SQL = f"""
+WITH o AS (
+  SELECT order_number, count(*) AS lines, sum(quantity) AS quantity, sum(sales_amount) AS revenue
+  FROM fact_sales GROUP BY order_number
+), g AS (
+  SELECT CASE WHEN order_number IS NOT NULL THEN least(lines, 5) END AS basket_lines,
+         count(order_number)::BIGINT AS total_orders, sum(lines)::BIGINT AS total_lines,
+         sum(quantity)::BIGINT AS total_quantity, sum(revenue)::BIGINT AS total_revenue
+  FROM o GROUP BY 1
+)
+SELECT basket_lines::BIGINT AS basket_lines, total_orders, total_lines, total_quantity,
+       total_revenue, {sql_ratio('total_revenue', 'total_orders')} AS avg_order_revenue,
+       {sql_pct('total_orders', '(SELECT count(DISTINCT order_number) FROM fact_sales)')}
+         AS order_share_pct
+FROM g ORDER BY basket_lines NULLS FIRST
+"""
+
 shipping_delay_profile_job = star_job(shipping_delay_profile, "sales")
 late_line_report_job = star_job(late_line_report, "sales")
 return_rate_by_product_job = star_job(return_rate_by_product, "sales", "products")
 return_rate_by_category_job = star_job(return_rate_by_category, "sales", "products")
 price_consistency_audit_job = star_job(price_consistency_audit, "sales")
+basket_size_profile_job = star_job(basket_size_profile, "sales")
 
 #: Cross-check statements of the operational reports.
 SQL = {
@@ -266,4 +332,5 @@ SQL = {
     "return_rate_by_product": RETURN_RATE_BY_PRODUCT_SQL,
     "return_rate_by_category": RETURN_RATE_BY_CATEGORY_SQL,
     "price_consistency_audit": PRICE_CONSISTENCY_AUDIT_SQL,
+    "basket_size_profile": BASKET_SIZE_PROFILE_SQL,
 }

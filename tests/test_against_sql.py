@@ -28,6 +28,7 @@ ORDERED = {
     "category_monthly_trend", "column_inventory", "table_inventory",
     "customer_cohort_retention", "customer_recency_frequency", "shipping_delay_profile", "late_line_report",
     "return_rate_by_product", "return_rate_by_category", "price_consistency_audit",
+    "basket_size_profile",
 }
 
 

@@ -152,3 +152,21 @@ def test_recency_ignores_dates_ordered_after_loading(spark):
     # Against 2023-04-01 every buyer is recent: customer 1 by 30 days, customers 2 and
     # 3 with last orders after that day.
     assert [r[:3] for r in fixed] == [("Active", "Repeat", 2), ("Active", "One-time", 1)]
+
+
+def test_basket_size_profile(spark, star):
+    got = rows(operations.basket_size_profile(star.sales))
+    assert got == [
+        # Orders 2 to 7 have one line each (one of them with NULL amounts); order 1 two.
+        (1, 6, 6, 1, -1230, -205.0, 85.71),
+        (2, 1, 2, 4, 2530, 2530.0, 14.29),
+    ]
+    # Made-up line without an order number; baskets of two or more lines merge.
+    unnumbered = (None, 10, 1, D(2023, 1, 10), None, None, 50, 1, 50, T(2023, 1, 11, 8))
+    lines = spark.createDataFrame([*LINES, unnumbered], FULL_SCHEMA)
+    got = rows(operations.basket_size_profile(lines, max_lines=2))
+    assert got == [
+        (None, 0, 1, 1, 50, None, 0.0),
+        (1, 6, 6, 1, -1230, -205.0, 85.71),
+        (2, 1, 2, 4, 2530, 2530.0, 14.29),
+    ]
