@@ -33,6 +33,8 @@ CERTAINTY = 2.0
 LEAST_ODDS = 0.7
 #: Words in one chain; longer texts are several.
 CHAIN = 64
+#: Smaller probabilities of a word count nothing, or long texts would gather them.
+LEAST_FOUND = 0.02
 STEPS = 30
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -126,8 +128,11 @@ def _labelled_words(texts: list[list[str]], toxic: np.ndarray) -> tuple[Counter,
     return counts[0] + counts[1], marks
 
 
-def _document_features(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones(len(expected)), np.log(expected + 0.01), np.log(lengths + 10)], axis=1)
+def _document_features(found: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Inputs of the score, from the probabilities of all words of texts with these lengths."""
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    toxic = np.bincount(owner, found * (found > LEAST_FOUND), len(lengths))
+    return np.stack([np.ones(len(lengths)), np.log(toxic + 0.01), np.log(lengths + 10)], axis=1)
 
 
 def learn_toxicity(texts: list[str], toxic: list[int], shares: tuple[float, float] = (1, 1)) -> dict:
@@ -172,8 +177,7 @@ def learn_toxicity(texts: list[str], toxic: list[int], shares: tuple[float, floa
     model = {"weights": kept, "bias": float(bias), "pairs": pairs, "score": [0, 0, 0]}
     by_word = bias + np.bincount(word_of, weight[feature_of], len(number))
     found, _ = marginals(by_word[tokens_at], filled, pairs)
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    inputs = _document_features(np.bincount(owner, found[filled], len(texts)), lengths)
+    inputs = _document_features(found[filled], lengths)
     importance = np.where(label, 1 / shares[1], 1 / shares[0])
     score = np.zeros(3)
     for _ in range(25):  # Newton's method
@@ -230,12 +234,11 @@ def toxic_spans(
             words = [_WORD.findall(t) for t in folded]
             lengths = np.array([len(w) for w in words])
             values = np.array([odds[w] for text in words for w in text], dtype=float)
-            expected, spans = np.zeros(len(texts)), [[] for _ in texts]
+            found, spans = values, [[] for _ in texts]
             if len(values):
                 grid, filled = _grid(values, lengths)
                 found = marginals(grid, filled, model["pairs"])[0][filled]
                 owner = np.repeat(np.arange(len(texts)), lengths)
-                expected = np.bincount(owner, found, len(texts))
                 first = np.cumsum(lengths) - lengths
                 for d in np.unique(owner[found > 0.5]):
                     marks = found[first[d] : first[d] + lengths[d]] > 0.5
@@ -245,7 +248,7 @@ def toxic_spans(
                         for m, mark in zip(places, marks, strict=True)
                         if mark
                     ]
-            line = np.clip(_document_features(expected, lengths) @ model["score"], -30, 30)
+            line = np.clip(_document_features(found, lengths) @ model["score"], -30, 30)
             return [(1 / (1 + np.exp(-line))).tolist(), pa.array(spans, _SPANS)]
 
         return work

@@ -38,14 +38,14 @@ def test_held_out_accuracy(spark, data_root):
 
 def test_spans_and_odd_rows(spark):
     # Made-up insults and neutral words.
-    rows = [(i, f"the cat number{i} sat there" + " you blockhead" * (i % 3 == 0)) for i in range(90)]
+    rows = [(i, f"the cat number{i} sat there" + (" with me", " you blockhead")[i % 3 == 0] + " again" * (i % 7)) for i in range(90)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)] + [(500, None)], "doc_id long, toxic int")
     model = learn_from_labels(docs, labels)
     odd = [(1, None), (2, ""), (3, "12 !"), (4, "İ the cat sat there, BLOCKHEAD"), (4, "the cat"), (5, "cat " * 5000)]
     got = toxic_spans(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()
     marked = [(r["doc_id"], [(s["start"], s["stop"]) for s in r["spans"]]) for r in got if r["spans"]]
-    assert [i for i, _ in marked] == [4] and (22, 31) in marked[0][1] and (6, 9) not in marked[0][1]
+    assert [i for i, _ in marked] == [4] and (21, 30) in marked[0][1] and (6, 9) not in marked[0][1]
     assert [r["score"] >= 0.5 for r in got] == [False] * 3 + [True, False, False]
     nothing = learn_from_labels(docs, labels.limit(0))
     assert not any(r["score"] >= 0.5 for r in toxic_spans(docs, nothing).collect())
