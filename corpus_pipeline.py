@@ -1,21 +1,72 @@
-"""From raw documents to packed training sequences, stage by stage."""
+"""From raw documents to packed training sequences, stage by stage.
+
+Each stage gets the documents that the last one kept, and returns documents with the same
+columns; the last one returns pieces of sequences instead.
+"""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import packing
+from ledgerlens.llm import decontamination, language, line_dedup, packing, simhash
 from ledgerlens.session import checkpoint_root
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one value beside its text, so that it needs no join afterwards."""
+    return docs.select(F.struct("*").alias("doc"), "text")
+
+
+def _kept(judged: DataFrame, condition: Column) -> DataFrame:
+    return judged.where(condition).select("doc.*")
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose language can be told; texts without a letter go."""
+    parser = language.learn_languages(docs)
+    judged = language.identify_languages(_whole_rows(docs), parser, id_col="doc")
+    return _kept(judged, F.col("lang_pred") != language.UNKNOWN)
+
+
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, without lines that repeat those of earlier documents."""
+    left = line_dedup.drop_repeated_lines(docs)
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near-duplicates."""
+    groups = simhash.near_duplicates(docs)
+    firsts = groups.where("doc_id = component_id").select("doc_id")
+    return docs.join(firsts, "doc_id", "left_semi")
+
+
+def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no passage of a benchmark item.
+
+    Items with fewer words than a passage can turn up anywhere and don't count.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = decontamination.find_passages(_whole_rows(docs), items, id_col="doc")
+    long = F.exists("spans", lambda s: s["stop"] - s["start"] >= decontamination.WINDOW)
+    return _kept(found, ~long)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents with their token ids and their place in a sequence."""
     return packing.pack(docs, packing.tokenizer_file())
 
 
-STAGES = [("packing", pack_sequences)]
+STAGES = [
+    ("language identification", known_language),
+    ("line deduplication", without_repeated_lines),
+    ("near-duplicate removal", one_of_near_duplicates),
+    ("benchmark decontamination", without_benchmark_passages),
+    ("packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
