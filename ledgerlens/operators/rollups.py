@@ -100,6 +100,7 @@ class KeyRollup:
     per_key: DataFrame
     enriched: DataFrame
     pairs: DataFrame | None
+    dimension: DataFrame
 
 
 def rollup_by_key(
@@ -126,7 +127,7 @@ def rollup_by_key(
         per_key = sales.groupBy(key).agg(*_over_lines(measures))
     dim = dimension.select(F.col(key).alias("dim_key"), *attributes)
     enriched = per_key.join(dim, F.col(key) == F.col("dim_key"), "left")
-    return KeyRollup(key, measures, tuple(attributes), per_key, enriched, pairs)
+    return KeyRollup(key, measures, tuple(attributes), per_key, enriched, pairs, dimension)
 
 
 def by_dimension_key(rollup: KeyRollup) -> DataFrame:
@@ -139,36 +140,20 @@ def by_dimension_key(rollup: KeyRollup) -> DataFrame:
     ``total_orders`` when requested.
     """
     key, attrs, measures = rollup.key, rollup.attributes, rollup.measures
-    with_orders = rollup.pairs is not None
-    extra = ["total_orders"] if with_orders else []
-    matched = rollup.enriched.where(F.col("dim_key").isNotNull()).select(
-        F.col("dim_key").alias(key), *attrs, *measures, *extra
+    # Keys without a dimension row have NULL in all columns of the dimension, so grouping by
+    # these folds them into one row without reading the fact again.
+    orders = [F.sum("total_orders").alias("total_orders")] if rollup.pairs is not None else []
+    rows = rollup.enriched.groupBy("dim_key", *attrs).agg(*_merged(measures), *orders)
+    if rollup.pairs is None:
+        return rows.select(F.col("dim_key").alias(key), *attrs, *measures)
+    # An order can have several unknown keys, so theirs are counted from the lines.
+    known = rollup.dimension.select(F.col(key).alias("known_key"))
+    unmatched = rollup.pairs.join(known, F.col(key) == F.col("known_key"), "left_anti")
+    counted = unmatched.agg(F.countDistinct("order_number").alias("unmatched_orders"))
+    total = F.when(F.col("dim_key").isNull(), F.col("unmatched_orders")).otherwise(F.col("total_orders"))
+    return rows.crossJoin(F.broadcast(counted)).select(
+        F.col("dim_key").alias(key), *attrs, *measures, total.alias("total_orders")
     )
-    dim_types = {f.name: f.dataType for f in rollup.enriched.schema.fields}
-    null_attrs = [F.lit(None).cast(dim_types[a]).alias(a) for a in attrs]
-    if with_orders:
-        # Keys without a dimension row, the NULL key included (one row per key, and
-        # normally few).  A null-safe semi-join with them keeps only the unmatched
-        # lines -- Spark pushes it down to the scan and broadcasts the keys when they
-        # are small -- so only those lines are aggregated a second time.
-        unmatched_keys = rollup.enriched.where(F.col("dim_key").isNull()).select(
-            F.col(key).alias("_unmatched_key")
-        )
-        pairs = rollup.pairs
-        lines = pairs.join(
-            unmatched_keys, pairs[key].eqNullSafe(unmatched_keys["_unmatched_key"]), "left_semi"
-        )
-        unmatched = lines.groupBy(F.lit(None).cast(T.LongType()).alias(key)).agg(
-            *_merged(measures), F.countDistinct("order_number").alias("total_orders")
-        )
-    else:
-        unmatched = (
-            rollup.enriched.where(F.col("dim_key").isNull())
-            .groupBy(F.lit(None).cast(T.LongType()).alias(key))
-            .agg(*_merged(measures))
-        )
-    unmatched = unmatched.select(key, *null_attrs, *measures, *extra)
-    return matched.unionByName(unmatched)
 
 
 def by_attributes(rollup: KeyRollup, by: Sequence[str | Column]) -> DataFrame:

@@ -7,18 +7,19 @@ manifest with the number of rows written per result set.
 
 Storage layout under an output root::
 
-    <root>/<suite>/runs/<snapshot>/<report_name>/   one table per result set
-    <root>/<suite>/runs/<snapshot>/_manifest/       report_name, row_count
-    <root>/<suite>/CURRENT                          name of the last complete run
+    <root>/<suite>/runs/<snapshot>-<n>/<report_name>/   one table per result set
+    <root>/<suite>/runs/<snapshot>-<n>/_manifest/       report_name, row_count
+    <root>/<suite>/CURRENT                              name of the last complete run
 
 - **Atomic for readers.**  A table becomes visible when Spark's commit writes its
-  ``_SUCCESS`` marker, and ``CURRENT`` is switched (write, then rename) only after
-  every table and the manifest of a run are complete.  Readers that go through
-  ``CURRENT`` never see a half-written run.
+  ``_SUCCESS`` marker, and ``CURRENT`` is replaced in one step after every table and the
+  manifest of a run are complete.  A complete run is never written to again: the next one
+  over the same inputs gets the next number.  Readers that go through ``CURRENT`` never
+  see a half-written run, and always find one once there is one.
 - **Restartable.**  The run id hashes the input files' paths, lengths and
-  modification times, the library version and the list of result sets.  A run stopped midway and started again over the same inputs
-  lands in the same run folder and skips the tables that already have their
-  ``_SUCCESS`` marker, so finished work is not redone.  New inputs give a new run.
+  modification times, the library version and the list of result sets.  A run stopped
+  midway and started again over the same inputs lands in the same run folder and skips
+  the tables that already have their ``_SUCCESS`` marker, so finished work is not redone.
 - **Reruns replace.**  Tables are written in overwrite mode, never appended to.
 
 Output goes to ``spark.ledgerlens.reports.dir`` when the session sets it, otherwise to a
@@ -66,9 +67,10 @@ class _Storage:
     """The few file-system calls a publishing run needs, on the cluster's file system."""
 
     def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._gateway, self._jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -80,10 +82,11 @@ class _Storage:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if self._fs.exists(final):
-            self._fs.delete(final, False)
-        if not self._fs.rename(staged, final):
-            raise OSError(f"could not publish {path}")
+        rename = self._jvm.org.apache.hadoop.fs.Options.Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), self._conf)
+        files.rename(self._fs.makeQualified(staged), self._fs.makeQualified(final), options)
 
     def read_text(self, spark: SparkSession, path: str) -> str | None:
         if not self._fs.exists(self._path(path)):
@@ -102,12 +105,15 @@ def write_reports(
 ) -> DataFrame:
     """Write every report of ``reports`` over ``star`` and return the manifest.
 
-    With ``resume`` a table already complete in this snapshot's run is kept; without
-    it every table is rewritten.  The manifest (report_name, row_count) is read back
+    With ``resume`` a table that a stopped run over this snapshot completed is kept;
+    without it every table is rewritten.  The manifest (report_name, row_count) is read back
     from the written tables, so it states what was actually stored.
     """
     storage = _Storage(spark, output_root)
-    run = f"{output_root}/runs/{snapshot}"
+    number = 0
+    while storage.exists(f"{output_root}/runs/{snapshot}-{number}/_manifest/_SUCCESS"):
+        number += 1
+    run = f"{output_root}/runs/{snapshot}-{number}"
     args = {"star": star, "sales": star.sales, "customers": star.customers, "products": star.products}
     for name, (report, tables) in reports.items():
         target = f"{run}/{name}"
@@ -123,14 +129,14 @@ def write_reports(
     reduce(DataFrame.unionByName, counts).coalesce(1).write.mode("overwrite").parquet(
         f"{run}/_manifest"
     )
-    storage.write_atomically(f"{output_root}/CURRENT", snapshot)
+    storage.write_atomically(f"{output_root}/CURRENT", f"{snapshot}-{number}")
     return spark.read.parquet(f"{run}/_manifest")
 
 
 def current_run(spark: SparkSession, output_root: str) -> str | None:
     """Folder of the last complete run under ``output_root``, or ``None``."""
-    snapshot = _Storage(spark, output_root).read_text(spark, f"{output_root}/CURRENT")
-    return f"{output_root}/runs/{snapshot}" if snapshot else None
+    run = _Storage(spark, output_root).read_text(spark, f"{output_root}/CURRENT")
+    return f"{output_root}/runs/{run}" if run else None
 
 
 def read_report(spark: SparkSession, output_root: str, name: str) -> DataFrame:

@@ -14,6 +14,9 @@ settings make them fast and robust at scale:
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 #: Settings applied by :func:`build_session`.  Callers on a cluster usually pass their
@@ -51,11 +54,15 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that must survive a restart (report suites, streams) keep their state here.
-    The setting belongs to the cluster; a missing one is an error rather than a silent
-    fall back to a machine-local folder.
+    Jobs that must survive a restart or the loss of an executor keep their state here.  The
+    setting belongs to the cluster; a missing one is an error there rather than a silent
+    fall back to a machine-local folder.  A local session, which is one machine, gets a new
+    temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="ledgerlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder that every "

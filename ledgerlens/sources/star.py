@@ -177,7 +177,7 @@ class Star:
         products: DataFrame | None = None,
         namespace: str = DEFAULT_NAMESPACE,
         table_type: str = "VIEW",
-        files: tuple[str, ...] = (),
+        root: str | None = None,
         loader: Callable[[str], DataFrame] | None = None,
     ):
         self._frames = {"sales": sales, "customers": customers, "products": products}
@@ -187,7 +187,8 @@ class Star:
         #: ``BASE TABLE`` when the tables were read from storage, ``VIEW`` when they
         #: are derived DataFrames handed in by a caller.
         self.table_type = table_type
-        self.files = files
+        #: Folder that the tables were read from, if any.
+        self.root = root
 
     def _get(self, role: str) -> DataFrame:
         df = self._frames[role]
@@ -254,6 +255,7 @@ def read_star(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
     return Star(
         namespace=namespace,
         table_type="BASE TABLE",
+        root=root,
         loader=lambda table: read_table(spark, root, table),
     )
 
@@ -261,34 +263,21 @@ def read_star(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
 def pin_snapshot(spark: SparkSession, star: Star) -> tuple[Star, str]:
     """Fix the input files of ``star`` and name that snapshot.
 
-    The returned star reads exactly the files listed now, so files that land later
+    A DataFrame keeps the list of files that it was made with, so files that land later
     cannot leak into a run that has started.  The snapshot id hashes each file's path,
     length and modification time, so a rerun over unchanged inputs gets the same id
-    and a rerun over changed inputs a new one.
+    and a rerun over changed inputs a new one.  Spark lists and hashes the files; one
+    value comes back, however many there are.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256()
-    pinned = {}
-    all_files: list[str] = []
-    for name, df in star.tables().items():
-        files = sorted(df.inputFiles())
-        if not files:
-            raise ValueError(f"{name} is not backed by files and cannot be pinned")
-        for f in files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            status = path.getFileSystem(hadoop_conf).getFileStatus(path)
-            digest.update(f"{name}\0{f}\0{status.getLen()}\0{status.getModificationTime()}\n".encode())
-        reread = spark.read.parquet(*files)
-        validate_table(reread, name)
-        pinned[name] = conform(reread, name)
-        all_files.extend(files)
-    snap = Star(
-        pinned["fact_sales"],
-        pinned["dim_customers"],
-        pinned["dim_products"],
-        namespace=star.namespace,
-        table_type=star.table_type,
-        files=tuple(all_files),
-    )
-    return snap, digest.hexdigest()[:16]
+    if star.root is None:
+        raise ValueError("only a star that was read from storage can be pinned")
+    digests = []
+    for name in star.tables():  # reads each table's list of files
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(table_path(star.root, name))
+        )
+        file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        digests.append(f"{name} {files.agg(F.count('*'), F.sum(file)).first()}")
+    return star, hashlib.sha256("\n".join(digests).encode()).hexdigest()[:16]

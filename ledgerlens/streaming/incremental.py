@@ -56,10 +56,22 @@ def _months_filter(months: list[tuple[int, int]]) -> Column:
     )
 
 
-def _write_state(df: DataFrame, path: str) -> None:
-    # One file per month partition of the batch, instead of one per task and month.
+#: Columns of the state tables, so that a table without any row yet can be read.
+_STATE = {
+    "sums": "total_revenue bigint, total_quantity bigint",
+    "orders": "order_number string",
+    "customers": "customer_key bigint",
+    "daily": "order_date date, daily_revenue bigint, line_count bigint",
+}
+#: Tasks that write the pairs of one month; most lines of a batch are of the latest month.
+_WRITERS = 16
+
+
+def _write_state(df: DataFrame, path: str, spread_by: str | None = None) -> None:
+    # A few files per month partition of the batch, instead of one per task and month.
+    spread = [F.pmod(F.xxhash64(spread_by), F.lit(_WRITERS))] if spread_by else []
     (
-        df.repartition(*_PERIOD)
+        df.repartition(*_PERIOD, *spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_year", "order_month", "batch")
@@ -77,8 +89,11 @@ def _write_output(df: DataFrame, path: str) -> None:
     )
 
 
-def _state(spark: SparkSession, path: str, months: list[tuple[int, int]], batch_id: int) -> DataFrame:
-    return spark.read.parquet(path).where(_months_filter(months) & (F.col("batch") <= batch_id))
+def _state(
+    spark: SparkSession, root: str, table: str, months: list[tuple[int, int]], batch_id: int
+) -> DataFrame:
+    schema = f"{_STATE[table]}, order_year int, order_month int, batch bigint"
+    return spark.read.schema(schema).parquet(f"{root}/{table}").where(_months_filter(months) & (F.col("batch") <= batch_id))
 
 
 def _touched_months(lines: DataFrame) -> list[tuple[int, int]]:
@@ -86,19 +101,27 @@ def _touched_months(lines: DataFrame) -> list[tuple[int, int]]:
     return [(r.order_year, r.order_month) for r in lines.select(*_PERIOD).distinct().collect()]
 
 
-def fact_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def fact_stream(
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    file_names: str | None = None,
+) -> DataFrame:
     """Order lines read as a stream of Parquet files, with the declared fact schema.
 
+    ``file_names`` is a pattern for the names of the files in ``source`` that hold lines.
+
     Files already in ``source`` are checked against the declared schema first, so a
     mistyped column fails before the stream starts.
     """
+    only = {"pathGlobFilter": file_names} if file_names else {}
     try:
-        existing = spark.read.parquet(source)
+        existing = spark.read.options(**only).parquet(source)
     except AnalysisException:
         existing = None  # nothing has landed yet, so there is nothing to check
     if existing is not None:
         validate_table(existing, "fact_sales", extra_required=("loaded_at",))
-    reader = spark.readStream.schema(FACT_SALES)
+    reader = spark.readStream.schema(FACT_SALES).options(**only)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
@@ -112,10 +135,11 @@ def _start(
     checkpoint: str | None,
     max_files_per_trigger: int | None,
     available_now: bool,
+    file_names: str | None,
 ) -> StreamingQuery:
     checkpoint = checkpoint or f"{checkpoint_root(spark)}/ledgerlens/streams/{name}"
     writer = (
-        fact_stream(spark, source, max_files_per_trigger)
+        fact_stream(spark, source, max_files_per_trigger, file_names)
         .writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
@@ -147,22 +171,24 @@ def merge_monthly_batch(batch: DataFrame, batch_id: int, state: str, output: str
             lines.where(F.col("order_number").isNotNull())
             .select(*_PERIOD, "order_number").distinct().select("*", tag),
             f"{state}/orders",
+            "order_number",
         )
         _write_state(
             lines.where(F.col("customer_key").isNotNull())
             .select(*_PERIOD, "customer_key").distinct().select("*", tag),
             f"{state}/customers",
+            "customer_key",
         )
     finally:
         lines.unpersist()
-    sums = _state(spark, f"{state}/sums", months, batch_id).groupBy(*_PERIOD).agg(
+    sums = _state(spark, state, "sums", months, batch_id).groupBy(*_PERIOD).agg(
         exact_sum("total_revenue").alias("total_revenue"),
         exact_sum("total_quantity").alias("total_quantity"),
     )
-    orders = _state(spark, f"{state}/orders", months, batch_id).groupBy(*_PERIOD).agg(
+    orders = _state(spark, state, "orders", months, batch_id).groupBy(*_PERIOD).agg(
         F.countDistinct("order_number").alias("total_orders")
     )
-    buyers = _state(spark, f"{state}/customers", months, batch_id).groupBy(*_PERIOD).agg(
+    buyers = _state(spark, state, "customers", months, batch_id).groupBy(*_PERIOD).agg(
         F.countDistinct("customer_key").alias("total_customers")
     )
     merged = sums.join(orders, _PERIOD, "left").join(buyers, _PERIOD, "left")
@@ -187,6 +213,7 @@ def start_monthly_trend(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    file_names: str | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps the monthly trend table at ``output`` current.
 
@@ -202,6 +229,7 @@ def start_monthly_trend(
         checkpoint,
         max_files_per_trigger,
         available_now,
+        file_names,
     )
 
 
@@ -237,7 +265,7 @@ def merge_daily_batch(batch: DataFrame, batch_id: int, state: str, output: str)
         _write_state(daily.select("*", F.lit(batch_id).alias("batch")), f"{state}/daily")
     finally:
         daily.unpersist()
-    totals = _state(spark, f"{state}/daily", months, batch_id).groupBy(*_PERIOD, "order_date").agg(
+    totals = _state(spark, state, "daily", months, batch_id).groupBy(*_PERIOD, "order_date").agg(
         exact_sum("daily_revenue").alias("daily_revenue"),
         exact_sum("line_count").alias("line_count"),
     )
@@ -252,6 +280,7 @@ def start_daily_revenue(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    file_names: str | None = None,
 ) -> StreamingQuery:
     """Start the stream that upserts changed days into the daily revenue table."""
     return _start(
@@ -262,6 +291,7 @@ def start_daily_revenue(
         checkpoint,
         max_files_per_trigger,
         available_now,
+        file_names,
     )
 
 

@@ -94,3 +94,16 @@ def test_daily_stream_upserts_changed_days(spark, scratch_dir):
         (D(2024, 3, 3), 20, 1),
     ]
     assert os.path.isdir(f"{run}/out/order_year=2024/order_month=1")
+
+
+def test_first_batch_without_orders_or_customers(spark, scratch_dir):
+    run = f"{scratch_dir}/bare-stream"
+    bare = _line(None, None, D(2024, 1, 5), 100, 1, TS(2024, 1, 5, 9))
+    for lines in ([bare], [_line("A1", 4, D(2024, 1, 6), 10, 1, TS(2024, 1, 6, 9))]):
+        _land(spark, f"{run}/landing", [lines])
+        start_monthly_trend(
+            spark, f"{run}/landing", f"{run}/out", f"{run}/state", checkpoint=f"{run}/ckpt", available_now=True
+        ).awaitTermination()
+        (row,) = read_monthly_trend(spark, f"{run}/out").collect()
+        known = int(lines[0][0] is not None)
+        assert (row["total_orders"], row["total_customers"], row["total_revenue"]) == (known, known, 100 + 10 * known)

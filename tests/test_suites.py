@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import exploration, suites
+from ledgerlens.plans import exploration, suites, trends
 from ledgerlens.sources import pin_snapshot, read_star
 from tests.conftest import duck_connection
 
@@ -47,12 +47,12 @@ def test_restart_resumes_without_redoing_finished_tables(spark, inputs, scratch_
     with pytest.raises(RuntimeError):
         suites.write_reports(spark, star, interrupted, root, snap)
     assert suites.current_run(spark, root) is None  # nothing published yet
-    done = f"{root}/runs/{snap}/customer_count/_SUCCESS"
+    done = f"{root}/runs/{snap}-0/customer_count/_SUCCESS"
     stamp = os.path.getmtime(done)
 
     manifest = suites.write_reports(spark, star, reports, root, snap)
     assert os.path.getmtime(done) == stamp  # finished table kept as it was
-    assert suites.current_run(spark, root) == f"{root}/runs/{snap}"
+    assert suites.current_run(spark, root) == f"{root}/runs/{snap}-0"
 
     fresh_root = f"{scratch_dir}/suite-uninterrupted"
     fresh = suites.write_reports(spark, star, reports, fresh_root, snap)
@@ -79,3 +79,36 @@ def test_schema_problem_fails_before_any_write(spark, inputs, scratch_dir):
     with pytest.raises(Exception, match="sales_amount"):
         suites.run_suite(spark, bad, exploration.REPORTS, root, resume=False)
     assert not os.path.exists(root)
+
+
+def test_partitioned_fact_in_a_folder_with_a_space(spark, inputs, scratch_dir):
+    star = f"{inputs} by day"
+    os.makedirs(star)
+    for t in ("dim_customers", "dim_products"):
+        shutil.copy(f"{inputs}/{t}.parquet", f"{star}/{t}.parquet")
+    fact = spark.read.parquet(f"{inputs}/fact_sales.parquet")
+    months = fact.withColumn("order_date", F.trunc("order_date", "year"))
+    months.write.partitionBy("order_date").parquet(f"{star}/fact_sales.parquet")
+    pinned, snap = pin_snapshot(spark, read_star(spark, star))
+    months.limit(5).write.mode("append").partitionBy("order_date").parquet(f"{star}/fact_sales.parquet")
+    assert pinned.sales.count() == fact.count()  # what landed later is left out
+    assert pin_snapshot(spark, read_star(spark, star))[1] != snap
+    reports = {name: trends.REPORTS[name] for name in ("yearly_trend", "running_revenue")}
+    manifest = suites.run_suite(spark, star, reports, f"{scratch_dir}/suite-days", resume=False)
+    assert {r["report_name"] for r in manifest.collect()} == set(reports)
+
+
+def test_a_rerun_leaves_the_published_run_alone(spark, inputs, scratch_dir):
+    root, reports = f"{scratch_dir}/suite-rerun", dict(list(exploration.REPORTS.items())[:2])
+    suites.run_suite(spark, inputs, reports, root, resume=True)
+    published = suites.current_run(spark, root)
+
+    def look(*_):
+        assert suites.current_run(spark, root) == published
+        return spark.range(1)
+
+    star, snap = pin_snapshot(spark, read_star(spark, inputs))
+    name = os.path.basename(published).rpartition("-")[0]
+    suites.write_reports(spark, star, {**reports, "look": (look, ("sales",))}, root, name)
+    assert suites.current_run(spark, root) == f"{root}/runs/{name}-1"
+    assert os.path.exists(f"{published}/_manifest/_SUCCESS")
