@@ -27,6 +27,8 @@ def _kept(judged: DataFrame, condition: Column) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; texts without a letter go."""
     parser = language.learn_languages(docs)
+    if not parser.languages:  # no document says its language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify_languages(_whole_rows(docs), parser, id_col="doc")
     return _kept(judged, F.col("lang_pred") != language.UNKNOWN)
 

@@ -25,6 +25,8 @@ from ledgerlens.llm._store import read_table
 
 #: Letters and spaces of labelled text that are learnt for each language.
 SAMPLE_LETTERS = 40_000
+#: Longer texts are drawn in pieces of this many characters.
+PIECE = 4_000
 #: Different letters that are learnt for each language, the most frequent ones.
 ALPHABET = 60
 #: Texts are parsed in stretches of this length, side by side.
@@ -167,20 +169,29 @@ def learn_languages(
     """Suffix automata from a bounded sample of ``labelled`` texts in each language.
 
     Rows without a text or language teach nothing.  A language with more text than needed is
-    sampled by a hash of the texts, so that equal tables give equal samples.  What reaches
-    the driver is at most a few times ``sample_letters`` for each language.
+    sampled by a hash of the texts, so that equal tables give equal samples.  Pieces are drawn from
+    anywhere in the texts, about thirty at least, so a language in few long texts is learnt like
+    one in many short ones.  Copies of a text count once.  What reaches the driver is at most a
+    few times ``sample_letters`` for each language.
     """
     rows = labelled.select(labelled[lang_col].alias("lang"), labelled[text_col].alias("text")).dropna()
-    sizes = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()
+    different = rows.select("lang", F.xxhash64("text").alias("hash"), F.length("text").alias("n")).distinct()
+    sizes = different.groupBy("lang").agg(F.sum("n").alias("n")).collect()
     shares = {r["lang"]: 3 * sample_letters / max(r["n"], 1) for r in sizes}
     if not shares:
         return CrossParser({})
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
-    # A very long text teaches its first part only.
-    part = F.substring("text", 1, sample_letters // 10).alias("text")
+    size = min(PIECE, max(sample_letters // 10, 1))
+    # An array of one hash, so that a text is hashed once and not for each piece.
+    pieces = F.expr(
+        f"""flatten(transform(array(xxhash64(text)), hash -> transform(
+            filter(sequence(0, greatest(length(text) - 1, 0) div {size}),
+                   i -> pmod(xxhash64(hash, i), {1 << 30}) < share * {1 << 30}),
+            i -> substring(text, cast(i * {size} + 1 as int), {size}))))"""
+    )
+    drawn = rows.withColumn("share", share).select("lang", F.explode(pieces).alias("text"))
     texts: dict[str, list[str]] = {}
-    for language, text in rows.where(drawn < share).select("lang", part).distinct().collect():
+    for language, text in drawn.distinct().collect():
         texts.setdefault(language, []).append(text)
     mixed = lambda found: sorted(found, key=lambda t: (zlib.crc32(t.encode()), t))
     return CrossParser({language: "\n".join(mixed(found)) for language, found in texts.items()})

@@ -63,3 +63,20 @@ def test_odd_rows(spark):
     nothing = learn_languages(docs.limit(0))
     assert {r["lang_pred"] for r in identify_languages(docs, nothing).collect()} == {"und"}
     assert identify_languages(docs.limit(0), parser).count() == 0
+
+
+def test_languages_in_few_long_texts_are_learnt(spark):
+    # Made-up texts; the letters of each language stand only after the first thousands of digits.
+    rng = random.Random(3)
+    rows = []
+    for lang, letters in (("x", "abcdef"), ("y", "ghijkl"), ("z", "mnopqr")):
+        for _ in range(2):
+            words = ["".join(rng.choices(letters, k=5)) for _ in range(60_000)]
+            rows.append((len(rows), "1" * 9_000 + " ".join(words), lang))
+    rows += [(len(rows), "stuvw stuvw " * 30, "copied")] * 2_000 + [(len(rows) + 1, "wvuts wutvs", "copied")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    parser = learn_languages(docs)
+    assert parser.languages == ["copied", "x", "y", "z"]
+    assert {(r["doc_id"], r["lang_pred"]) for r in identify_languages(docs, parser).collect()} == {
+        (i, lang) for i, _, lang in rows
+    }
