@@ -8,7 +8,7 @@ the longest common subsequence of their lines, and the shared lines are deleted.
 Markup tells more where it says what a part is for, and is asked last.  What an article or
 main element holds is text even if the neighbour repeats it, and such a page has no text
 outside.  Of other pages, forms, navigation, sidebars and parts named as adverts or comments
-go even where they differ.
+go even where they differ, unless they hold an article: then they are wrappers of the text.
 """
 
 from __future__ import annotations
@@ -39,16 +39,18 @@ INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby "
     "s samp small span strike strong sub sup time tt u var wbr img".split()
 )
-#: Words in class, id and role attributes that name parts without text of the page.
+#: Whole class names, ids and roles of parts without text of the page.  Names that wrappers of
+#: the text have as well, such as widget or banner, are left to the comparison of pages.
 PART_NAMES = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner "
-    "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer cookie cookies consent "
-    "notice gdpr popup modal newsletter subscribe signup login share sharing social related "
-    "recommended widget comment comments disqus complementary contentinfo search".split()
+    "ad ads ad-box ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle advert adverts "
+    "advertisement advertising sponsored sidebar side-bar menu main-menu nav navbar navigation "
+    "breadcrumb breadcrumbs footer site-footer cookie-banner cookie-notice cookie-consent gdpr "
+    "newsletter newsletter-signup social-share share-buttons sharing related-posts "
+    "related-articles comments comment-list disqus_thread complementary contentinfo search".split()
 )
 MAIN = {"article", "main"}
-#: Where a line can be; text inside a part is never more than a part.
-NOWHERE, PART, BODY, ARTICLE = 0, 1, 2, 3
+#: Where a line can be; WRAPPED is an article inside of a part, until the page is read.
+NOWHERE, PART, BODY, ARTICLE, WRAPPED = 0, 1, 2, 3, 4
 #: A neighbour that shares so much of a page's text is a copy of it and shows no template.
 COPY = 0.8
 
@@ -58,7 +60,6 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[a-z]+")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 
 
@@ -66,7 +67,7 @@ def _is_part(tag: str, attributes: str) -> bool:
     """Whether an element is no text of the page by its attributes."""
     if not attributes or tag in ("body", "html") or tag in MAIN:
         return False
-    names = (x for found in _NAMED.findall(attributes) for x in _NAME_WORD.findall("".join(found).lower()))
+    names = (x for found in _NAMED.findall(attributes) for x in "".join(found).lower().split())
     return not PART_NAMES.isdisjoint(names) or bool(_HIDDEN.search(attributes))
 
 
@@ -75,6 +76,8 @@ def lines_of(html: str) -> list[tuple[str, int]]:
 
     A line is the text of a block element, with character references decoded and white
     space turned into single spaces.  Unclosed elements end with the element around them.
+    An article inside of a part counts as BODY if the page has no other, and a main element
+    is always an ARTICLE.
     """
     lines: list[tuple[str, int]] = []
     text: list[str] = []
@@ -109,18 +112,23 @@ def lines_of(html: str) -> list[tuple[str, int]]:
             open_tags.append((tag, place))
             if tag in UNSEEN:
                 inner = NOWHERE
-            elif tag in PARTS or tag == "header" and place != ARTICLE or _is_part(tag, attributes):
+            elif tag in PARTS or tag == "header" and place < ARTICLE or _is_part(tag, attributes):
                 inner = PART
+            elif tag in MAIN and place == PART:
+                # Articles in a part of an article, such as comments, stay in that part.
+                inside = tag == "article" and any(before >= ARTICLE for _, before in open_tags)
+                inner = PART if inside else ARTICLE if tag == "main" else WRAPPED
             else:
-                inner = ARTICLE if tag in MAIN else place
-            if inner < place or place == BODY:
+                inner = ARTICLE if tag in MAIN and place == BODY else place
+            if inner < place or place == BODY or place == PART and inner >= ARTICLE:
                 if inner != place:
                     end_line()
                 place = inner
     if place != NOWHERE:
         text.append(html[position:])
     end_line()
-    return lines
+    wrapped = PART if any(place == ARTICLE for _, place in lines) else BODY
+    return [(line, wrapped if place == WRAPPED else place) for line, place in lines]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:

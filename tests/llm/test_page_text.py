@@ -30,6 +30,17 @@ def test_lines_of_odd_markup():
     assert main_text(lines_of("<p>a<script>never closed"), []) == "a"
 
 
+def test_wrappers_of_the_text_are_kept():
+    text = "<p>The text"
+    for wrapper in ("content has-sidebar", "elementor-widget-container", "sidebar", "page-with-comments"):
+        for inner in (f"<article>{text}</article>", f"<main>{text}</main>"):
+            assert main_text(lines_of(f"<div class='{wrapper}'>{inner}</div>"), []) == "The text"
+    assert main_text(lines_of(f"<div class='content has-sidebar'>{text}</div>"), []) == "The text"
+    assert main_text(lines_of(f"<form>{text}<main><p>Main</main></form>"), []) == "Main"
+    teaser = "<aside><article>Read on</article></aside>"
+    assert main_text(lines_of(f"<article>{text}<div id=comments><article>Nice</article></div></article>{teaser}"), []) == "The text"
+
+
 def page(body):
     return f"<body><div>Our shop</div><p>We use cookies</p>{body}<div>Call us</div></body>"
 
