@@ -40,10 +40,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near-duplicates.
+
+    ``docs`` is a stored table.  Its rows are told apart by their place in it, as ids can be
+    missing or repeated; documents without an id come last.
+    """
+    last = F.coalesce("doc_id", F.lit((1 << 63) - 1))
+    place = F.struct(last.alias("id"), F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
+    placed = docs.select("*", place.alias("place"))
+    groups = simhash.near_duplicates(placed, id_col="place")
+    firsts = groups.where("place = component_id").select("place")
+    return placed.join(firsts, "place", "left_semi").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most two bits.
     ``component_id`` is the smallest id that can be reached over links, the document's own
     included.  Missing and empty texts have fingerprint 0 and are linked like any other.
-    Ids are integers and unique.
+    Ids are unique and of any type that can be sorted.
     """
 
     def setup():
