@@ -258,8 +258,9 @@ def toxic_spans(
 
 
 def held_out(remainders: int = 5, remainder: int = 0, id_col: str = "doc_id"):
-    """Whether a document is kept from learning, by the checksum of its id."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % remainders == remainder
+    """Whether a document is kept from learning, by the checksum of its id; one without an id isn't."""
+    kept = F.crc32(F.col(id_col).cast("string").cast("binary")) % remainders == remainder
+    return F.coalesce(kept, F.lit(False))
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
