@@ -14,6 +14,7 @@ highest first.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,8 +100,10 @@ ORDER BY total_revenue DESC NULLS LAST
 """
 
 
-def _segment(vip: tuple[int, int], regular: tuple[int, int]):
-    lifespan, revenue = F.col("lifespan_months"), F.col("total_revenue")
+def segment_of(
+    lifespan: F.Column, revenue: F.Column, vip: tuple[int, int] = VIP, regular: tuple[int, int] = REGULAR
+) -> F.Column:
+    """The segment of a customer with this lifespan in months and revenue."""
     return classify(
         [
             ((lifespan >= vip[0]) & (revenue > vip[1]), "VIP"),
@@ -133,7 +136,8 @@ def customer_segments(
         month_span("first_order_date", "last_order_date").alias("lifespan_months"),
         "total_revenue",
     )
-    return rows.withColumn("customer_segment", _segment(vip, regular)).orderBy(
+    segment = segment_of(F.col("lifespan_months"), F.col("total_revenue"), vip, regular)
+    return rows.withColumn("customer_segment", segment).orderBy(
         _by_revenue(), F.col("customer_key").asc_nulls_first()
     )
 
@@ -525,6 +529,73 @@ ORDER BY CASE recency_band WHEN 'Active' THEN 0 WHEN 'Lapsing' THEN 1 ELSE 2 END
          CASE frequency_band WHEN 'Frequent' THEN 0 WHEN 'Repeat' THEN 1 ELSE 2 END
 """
 
+#: Years at whose ends customers are classified.
+MIGRATION_YEARS = tuple(range(2019, 2025))
+
+
+def segment_migration(
+    sales: DataFrame,
+    customers: DataFrame,
+    years: Sequence[int] = MIGRATION_YEARS,
+    vip: tuple[int, int] = VIP,
+    regular: tuple[int, int] = REGULAR,
+) -> DataFrame:
+    """Customers by their segments at the end of one year and of the next.
+
+    A customer's segment at a year's end follows the rules of :func:`customer_segments` over all of their
+    lines ordered until then.  Who has no line yet has no segment: ``previous_segment`` is NULL in
+    the year of the first order, and always in the first of ``years``.  Customers who stop buying keep being counted.
+    Lines without a date, or whose customer the dimension doesn't have, play no part.
+
+    One aggregation reduces the lines to a row for each customer with its state at every year's end.
+    """
+    until = {year: F.col("order_date") < F.lit(dt.date(year + 1, 1, 1)) for year in years}
+    states = sales.where(F.col("order_date").isNotNull()).groupBy("customer_key").agg(
+        F.min("order_date").alias("first"),
+        *(F.max(F.when(seen, F.col("order_date"))).alias(f"last_{y}") for y, seen in until.items()),
+        *(exact_sum(F.when(seen, F.col("sales_amount"))).alias(f"revenue_{y}") for y, seen in until.items()),
+    )
+    known = states.join(customers.select("customer_key").distinct(), "customer_key", "left_semi")
+    segments = [
+        F.when(
+            F.col(f"last_{y}").isNotNull(),
+            segment_of(month_span("first", f"last_{y}"), F.col(f"revenue_{y}"), vip, regular),
+        )
+        for y in years
+    ]
+    moves = F.array(
+        *(
+            F.struct(F.lit(y).cast("bigint"), before, now)
+            for y, before, now in zip(years, [F.lit(None).cast("string"), *segments], segments, strict=False)
+        )
+    )
+    return (
+        known.select(F.inline(moves).alias("order_year", "previous_segment", "customer_segment"))
+        .where(F.col("customer_segment").isNotNull())
+        .groupBy("order_year", "previous_segment", "customer_segment")
+        .agg(F.count(F.lit(1)).alias("total_customers"))
+        .orderBy("order_year", F.col("previous_segment").asc_nulls_first(), "customer_segment")
+    )
+
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH y AS (SELECT unnest(range({MIGRATION_YEARS[0]}, {MIGRATION_YEARS[-1] + 1})) AS y),
+s AS (
+  SELECT y, f.customer_key, {sql_span('min(f.order_date)', 'max(f.order_date)')} AS lifespan,
+         sum(f.sales_amount) AS revenue
+  FROM y JOIN fact_sales f ON year(f.order_date) <= y
+  WHERE f.customer_key IN (SELECT customer_key FROM dim_customers) GROUP BY y, f.customer_key
+), g AS (
+  SELECT y, customer_key, CASE WHEN lifespan >= {VIP[0]} AND revenue > {VIP[1]} THEN 'VIP'
+         WHEN lifespan >= {REGULAR[0]} AND revenue > {REGULAR[1]} THEN 'Regular' ELSE 'New' END AS segment
+  FROM s
+)
+SELECT g.y::BIGINT AS order_year, b.segment AS previous_segment, g.segment AS customer_segment,
+       count(*)::BIGINT AS total_customers
+FROM g LEFT JOIN g b ON b.y = g.y - 1 AND b.customer_key = g.customer_key
+GROUP BY ALL ORDER BY order_year, previous_segment NULLS FIRST, customer_segment
+"""
+
 customer_overview_job = star_job(customer_overview, "sales", "customers")
 customer_segments_job = star_job(customer_segments, "sales", "customers")
 segment_summary_job = star_job(segment_summary, "sales", "customers")
@@ -535,6 +606,7 @@ revenue_by_marital_status_job = star_job(revenue_by_marital_status, "sales", "cu
 age_group_revenue_job = star_job(age_group_revenue, "sales", "customers")
 buyer_retention_job = star_job(buyer_retention, "sales")
 customer_recency_frequency_job = star_job(customer_recency_frequency, "sales")
+segment_migration_job = star_job(segment_migration, "sales", "customers")
 customer_cohort_retention_job = star_job(customer_cohort_retention, "sales")
 
 #: The customer report, in presentation order: name -> (report, star attributes).
@@ -561,6 +633,7 @@ SQL = {
     "revenue_by_marital_status": REVENUE_BY_MARITAL_STATUS_SQL,
     "age_group_revenue": AGE_GROUP_REVENUE_SQL,
     "buyer_retention": BUYER_RETENTION_SQL,
+    "segment_migration": SEGMENT_MIGRATION_SQL,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
     "customer_recency_frequency": CUSTOMER_RECENCY_FREQUENCY_SQL,
 }

@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import customers, exploration, operations, products, quality, trends
+from ledgerlens.plans import (
+    baskets,
+    cube,
+    customers,
+    exploration,
+    operations,
+    products,
+    quality,
+    trends,
+)
 from tests.conftest import duck_connection, normalise
 
-MODULES = (exploration, trends, customers, products, quality, operations)
+MODULES = (exploration, trends, customers, products, quality, operations, cube, baskets)
 CASES = [(m, name) for m in MODULES for name in m.SQL]
 
 
@@ -28,7 +37,7 @@ ORDERED = {
     "category_monthly_trend", "column_inventory", "table_inventory",
     "customer_cohort_retention", "customer_recency_frequency", "shipping_delay_profile", "late_line_report",
     "return_rate_by_product", "return_rate_by_category", "price_consistency_audit",
-    "basket_size_profile",
+    "basket_size_profile", "segment_migration",
 }
 
 
