@@ -5,7 +5,9 @@ from ledgerlens.functions.expressions import (
     as_of_date,
     exact_sum,
     full_name,
+    is_decimal,
     line_average,
+    mean_value,
     month_name,
     month_span,
     null_count,
@@ -26,7 +28,9 @@ __all__ = [
     "as_of_date",
     "exact_sum",
     "full_name",
+    "is_decimal",
     "line_average",
+    "mean_value",
     "month_name",
     "month_span",
     "null_count",

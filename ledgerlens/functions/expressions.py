@@ -3,7 +3,8 @@
 Every function here returns a ``Column`` built from Spark built-ins, so it stays
 inside whole-stage code generation.  The rules they encode:
 
-- averages of integers truncate toward zero (``7 / 2`` is 3, ``-7 / 2`` is -3);
+- averages of integers truncate toward zero (``7 / 2`` is 3, ``-7 / 2`` is -3), while those of
+  decimals keep their fraction;
 - month and year differences count calendar boundaries crossed (31 Jan to 1 Feb is
   one month, and an age ignores the birthday);
 - a full name treats a missing part as empty, so two missing parts give ``' '``;
@@ -17,10 +18,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_EXACT = "decimal(38,0)"
+#: Holds 64-bit totals and money with up to six decimal places exactly.
+_EXACT = "decimal(38,6)"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,6 +51,20 @@ def truncated_mean(values: Column | str) -> Column:
     return truncated_quotient(F.sum(v), F.count(v))
 
 
+def is_decimal(df: DataFrame, column: str) -> bool:
+    """Whether ``column`` holds decimals, such as money with cents, rather than whole numbers."""
+    return isinstance(df.schema[column].dataType, T.DecimalType)
+
+
+def mean_value(df: DataFrame, column: str) -> Column:
+    """Aggregate: mean of the non-NULL values of ``column``.
+
+    The mean of whole numbers is truncated toward zero and whole as well; that of decimals keeps its
+    fraction.
+    """
+    return F.avg(column) if is_decimal(df, column) else truncated_mean(column).cast("bigint")
+
+
 def rounded_ratio(
     numerator: Column | str,
     denominator: Column | str,
@@ -58,7 +75,7 @@ def rounded_ratio(
 
     The rounding is done on the exact rational value: with ``s = 10**places`` the
     result is ``sign * floor((2*m*s*|n| + |d|) / (2*|d|)) / s``.  The arithmetic runs
-    in ``decimal(38,0)``, so 64-bit totals of any size are safe, and the result is
+    in decimals, so 64-bit totals of any size and cents are safe, and the result is
     converted to the double nearest the rounded decimal.
     NULL when the denominator is 0 or NULL, or the numerator is NULL.
     """
@@ -68,10 +85,10 @@ def rounded_ratio(
     abs_d = F.abs(d).cast(_EXACT)
     top = abs_n * F.lit(2 * multiplier * scale).cast(_EXACT) + abs_d
     bottom = abs_d * F.lit(2).cast(_EXACT)
-    floor_q = ((top - top % bottom) / bottom).cast(_EXACT)
-    sign = (F.signum(n) * F.signum(d)).cast(_EXACT)
+    floor_q = ((top - top % bottom) / bottom).cast("decimal(38,0)")
+    sign = (F.signum(n) * F.signum(d)).cast("decimal(38,0)")
     # Divide in decimal, then convert once: the double is the nearest to the exact value.
-    rounded = (floor_q * sign) / F.lit(scale).cast(_EXACT)
+    rounded = (floor_q * sign) / F.lit(scale).cast("decimal(38,0)")
     return F.when(d != 0, rounded.cast("double"))
 
 
@@ -161,5 +178,8 @@ def null_count(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Aggregate: 64-bit sum that skips NULLs and is NULL without a value."""
-    return F.sum(_col(c)).cast("bigint")
+    """Aggregate: sum that skips NULLs and is NULL without a value.
+
+    Whole numbers have a 64-bit sum, and decimals a decimal one with the same places.
+    """
+    return F.sum(_col(c))

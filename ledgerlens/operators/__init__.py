@@ -1,6 +1,7 @@
 """Reusable DataFrame operators that the reports are composed of."""
 
 from ledgerlens.operators.profiling import (
+    catalog_column_profile,
     catalog_table_profile,
     duplicate_audit,
     key_audit,
@@ -37,6 +38,7 @@ __all__ = [
     "Measure",
     "by_attributes",
     "by_dimension_key",
+    "catalog_column_profile",
     "catalog_table_profile",
     "classify",
     "compare_to_mean",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,14 +25,18 @@ def _sql_string(value: str) -> str:
 def profile_tables(
     tables: Mapping[str, DataFrame],
     namespace: str,
-    table_type: str = "BASE TABLE",
+    table_type: str | Mapping[str, str] = "BASE TABLE",
 ) -> DataFrame:
-    """One row per table: table_schema, table_name, table_type, row_count."""
+    """One row per table: table_schema, table_name, table_type, row_count.
+
+    ``table_type`` is that of all tables, or a mapping with the type of each.
+    """
+    types = dict.fromkeys(tables, table_type) if isinstance(table_type, str) else table_type
     rows = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(namespace).alias("table_schema"),
             F.lit(name).alias("table_name"),
-            F.lit(table_type).alias("table_type"),
+            F.lit(types[name]).alias("table_type"),
             "row_count",
         )
         for name, df in tables.items()
@@ -40,37 +44,39 @@ def profile_tables(
     return _union_all(rows).orderBy("table_name")
 
 
-def catalog_table_profile(spark, namespace: str) -> DataFrame:
-    """:func:`profile_tables` over the tables registered in a catalog namespace.
+def _catalog_tables(spark: SparkSession, namespace: str) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """The tables and views registered in ``namespace`` by name, and the type of each.
 
-    Managed and external tables are ``BASE TABLE``; views are ``VIEW``.  Temporary
-    views, which the catalog also lists, are not part of a namespace and are skipped.
+    Temporary views, which the catalog also lists, are not part of a namespace and are skipped.
     """
-    listed = [
-        t
+    listed = {
+        t.name: "VIEW" if t.tableType == "VIEW" else "BASE TABLE"
         for t in spark.catalog.listTables(namespace)
-        if not t.isTemporary and t.namespace and t.namespace[-1] == namespace
-    ]
+        if not t.isTemporary
+    }
     if not listed:
         raise ValueError(f"namespace {namespace} has no tables")
-    rows = [
-        spark.table(f"{namespace}.{t.name}")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(
-            F.lit(namespace).alias("table_schema"),
-            F.lit(t.name).alias("table_name"),
-            F.lit("VIEW" if t.tableType == "VIEW" else "BASE TABLE").alias("table_type"),
-            "row_count",
-        )
-        for t in listed
-    ]
-    return _union_all(rows).orderBy("table_name")
+    return {name: spark.table(f"{namespace}.`{name}`") for name in listed}, listed
+
+
+def catalog_table_profile(spark: SparkSession, namespace: str) -> DataFrame:
+    """:func:`profile_tables` over everything registered in a catalog namespace.
+
+    Managed and external tables are ``BASE TABLE``; views are ``VIEW``.
+    """
+    tables, types = _catalog_tables(spark, namespace)
+    return profile_tables(tables, namespace, types)
+
+
+def catalog_column_profile(spark: SparkSession, namespace: str) -> DataFrame:
+    """:func:`profile_columns` over everything registered in a catalog namespace."""
+    return profile_columns(_catalog_tables(spark, namespace)[0])
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table, column): data_type, is_nullable, null_count, in column order.
 
-    ``data_type`` is Spark's type name; ``null_count`` counts NULL values only (empty
+    ``data_type`` is Spark's type name, with or without a time zone 'timestamp'; ``null_count`` counts NULL values only (empty
     strings and placeholders such as ``'n/a'`` are values).
     """
     frames = []
@@ -80,7 +86,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             *[F.count_if(F.col(f.name).isNull()).alias(f"_n{i}") for i, f in enumerate(fields)]
         )
         entries = ", ".join(
-            f"{_sql_string(f.name)}, {_sql_string(f.dataType.simpleString())}, "
+            f"{_sql_string(f.name)}, {_sql_string(f.dataType.simpleString().removesuffix('_ntz'))}, "
             f"{_sql_string('YES' if f.nullable else 'NO')}, {i + 1}, _n{i}"
             for i, f in enumerate(fields)
         )
@@ -122,7 +128,7 @@ def orphan_audit(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
         .alias("null_lines"),
         F.coalesce(F.sum(F.when(orphan, F.col("lines"))), F.lit(0)).cast("bigint").alias("orphan_lines"),
         F.count(F.when(orphan, F.col(key))).cast("bigint").alias("orphan_keys"),
-        F.sum(F.when(orphan, F.col("revenue"))).cast("bigint").alias("orphan_revenue"),
+        F.sum(F.when(orphan, F.col("revenue"))).alias("orphan_revenue"),
     )
 
 
@@ -142,9 +148,7 @@ def duplicate_audit(df: DataFrame, amount: str = "sales_amount") -> DataFrame:
         F.coalesce(
             F.sum(F.when(F.col(amount).isNotNull(), (F.col("_copies") - 1) * F.col(amount))),
             F.lit(0),
-        )
-        .cast("bigint")
-        .alias("repeated_revenue"),
+        ).alias("repeated_revenue"),
     )
 
 

@@ -40,20 +40,20 @@ class Measure:
 
 
 def _sum(name: str) -> Column:
-    return F.sum(name).cast("bigint")
+    return F.sum(name)
 
 
 def _sum_where(condition: Column, name: str, sign: int = 1) -> Column:
     """Sum of ``sign * name`` over the lines meeting ``condition``; 0 when there are none."""
-    return F.coalesce(F.sum(F.when(condition, F.col(name) * sign)), F.lit(0)).cast("bigint")
+    return F.coalesce(F.sum(F.when(condition, F.col(name) * sign)), F.lit(0))
 
 
 #: Measures over order lines that survive a two-step aggregation exactly.
 MEASURES: dict[str, Measure] = {
     m.name: m
     for m in (
-        Measure("total_revenue", lambda: F.sum("sales_amount").cast("bigint"), _sum),
-        Measure("total_quantity", lambda: F.sum("quantity").cast("bigint"), _sum),
+        Measure("total_revenue", lambda: F.sum("sales_amount"), _sum),
+        Measure("total_quantity", lambda: F.sum("quantity"), _sum),
         Measure("amount_count", lambda: F.count("sales_amount"), _sum),
         Measure("line_count", lambda: F.count(F.lit(1)), _sum),
         Measure("first_order_date", lambda: F.min("order_date"), F.min),

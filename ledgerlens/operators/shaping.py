@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import percent, truncated_mean, truncated_quotient
+from ledgerlens.functions import is_decimal, mean_value, percent, truncated_quotient
 
 
 def _col(c: Column | str) -> Column:
@@ -178,15 +178,15 @@ def compare_to_mean(
     above: str = "Above Average",
     below: str = "Below Average",
 ) -> DataFrame:
-    """Compare each row's ``value`` with the truncated mean of all non-NULL values.
+    """Compare each row's ``value`` with the mean of all non-NULL values.
 
-    The mean is a one-row scalar subquery over the same rows.  A value equal to the
+    The mean is truncated if the values are whole numbers.  It is a one-row scalar subquery over the same rows.  A value equal to the
     mean is ``above``; a NULL value is ``below``.
     """
-    mean = df.select(truncated_mean(value)).scalar()
+    mean = df.select(mean_value(df, value)).scalar()
     return (
-        df.withColumn(mean_name, mean.cast("bigint"))
-        .withColumn(diff_name, (F.col(value) - F.col(mean_name)).cast("bigint"))
+        df.withColumn(mean_name, mean)
+        .withColumn(diff_name, F.col(value) - F.col(mean_name))
         .withColumn(
             label_name,
             F.when(F.col(value) >= F.col(mean_name), F.lit(above)).otherwise(F.lit(below)),
@@ -213,7 +213,7 @@ def with_lag_change(
     w = Window.orderBy(*order)
     return (
         df.withColumn(previous_name, F.lag(value, offset).over(w))
-        .withColumn(change_name, (F.col(value) - F.col(previous_name)).cast("bigint"))
+        .withColumn(change_name, F.col(value) - F.col(previous_name))
         .withColumn(pct_name, percent(F.col(change_name), F.col(previous_name)))
     )
 
@@ -221,16 +221,18 @@ def with_lag_change(
 def with_running_total(df: DataFrame, value: str, order: Sequence[str], name: str) -> DataFrame:
     """Cumulative sum of ``value`` over this and all earlier rows, never reset."""
     w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.sum(value).over(w).cast("bigint"))
+    return df.withColumn(name, F.sum(value).over(w))
 
 
 def with_moving_mean(
     df: DataFrame, value: str, order: Sequence[str], rows: int, name: str
 ) -> DataFrame:
-    """Truncated mean of the non-NULL ``value`` over this row and ``rows - 1`` before it.
+    """Mean of the non-NULL ``value`` over this row and ``rows - 1`` before it.
 
-    Early rows use the shorter frame they have.
+    Early rows use the shorter frame they have.  The mean is truncated if the values are whole numbers.
     """
     w = Window.orderBy(*order).rowsBetween(-(rows - 1), Window.currentRow)
+    if is_decimal(df, value):
+        return df.withColumn(name, F.avg(value).over(w))
     mean = truncated_quotient(F.sum(value).over(w), F.count(value).over(w))
     return df.withColumn(name, mean.cast("bigint"))

@@ -20,6 +20,7 @@ from ledgerlens.functions import (
     as_of_date,
     exact_sum,
     full_name,
+    mean_value,
     month_span,
     null_count,
     order_year,
@@ -187,9 +188,9 @@ def cost_range_by_category(products: DataFrame) -> DataFrame:
     return (
         products.groupBy("category")
         .agg(
-            F.min("cost").cast("bigint").alias("min_cost"),
-            F.max("cost").cast("bigint").alias("max_cost"),
-            truncated_mean("cost").cast("bigint").alias("avg_cost"),
+            F.min("cost").alias("min_cost"),
+            F.max("cost").alias("max_cost"),
+            mean_value(products, "cost").alias("avg_cost"),
         )
         .orderBy(F.col("avg_cost").desc_nulls_last())
     )
@@ -269,7 +270,7 @@ def overall_kpis(sales: DataFrame) -> DataFrame:
     sums = sales.agg(
         exact_sum("sales_amount").alias("total_revenue"),
         exact_sum("quantity").alias("total_quantity"),
-        truncated_mean("price").cast("bigint").alias("avg_unit_price"),
+        mean_value(sales, "price").alias("avg_unit_price"),
     )
     return sums.select(
         distinct_total(sales, "order_number").alias("total_orders"),

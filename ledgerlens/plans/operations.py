@@ -232,7 +232,7 @@ def price_consistency_audit(sales: DataFrame) -> DataFrame:
     ``max_abs_difference`` is the largest absolute one (NULL without checked lines).
     Lines without an order date form the NULL year, listed first.
     """
-    diff = (F.col("sales_amount") - F.col("price") * F.col("quantity")).cast("bigint")
+    diff = F.col("sales_amount") - F.col("price") * F.col("quantity")
     yearly = sales.groupBy(order_year("order_date").alias("order_year")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(diff).alias("checked_lines"),

@@ -48,7 +48,7 @@ _JOIN = "FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product
 
 def _profit() -> F.Column:
     """Revenue less cost times quantity at the product's one cost; NULL if any term is."""
-    return (F.col("total_revenue") - F.col("cost") * F.col("total_quantity")).cast("bigint")
+    return F.col("total_revenue") - F.col("cost") * F.col("total_quantity")
 
 
 def product_overview(sales: DataFrame, products: DataFrame) -> DataFrame:

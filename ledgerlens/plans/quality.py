@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import exact_sum, month_name, order_month, order_year, truncated_mean
+from ledgerlens.functions import exact_sum, mean_value, month_name, order_month, order_year
 from ledgerlens.operators import duplicate_audit, key_audit, orphan_audit
 from ledgerlens.plans import customers as customer_reports
 from ledgerlens.plans import exploration, products as product_reports, trends
@@ -119,7 +119,7 @@ def overall_kpis_approx(sales: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
         approx_distinct("product_key", lg_k).alias("approx_products"),
         exact_sum("sales_amount").alias("total_revenue"),
         exact_sum("quantity").alias("total_quantity"),
-        truncated_mean("price").cast("bigint").alias("avg_unit_price"),
+        mean_value(sales, "price").alias("avg_unit_price"),
     )
 
 
@@ -174,8 +174,8 @@ def kpi_reconciliation(sales: DataFrame, customers: DataFrame, products: DataFra
     overall = sales.select(exact_sum("sales_amount")).scalar()
     return (
         reduce(DataFrame.unionByName, rows)
-        .withColumn("overall_revenue", overall.cast("bigint"))
-        .withColumn("difference", (F.col("overall_revenue") - F.col("report_revenue")).cast("bigint"))
+        .withColumn("overall_revenue", overall)
+        .withColumn("difference", F.col("overall_revenue") - F.col("report_revenue"))
     )
 
 

@@ -22,23 +22,29 @@ Storage layout under an output root::
   the tables that already have their ``_SUCCESS`` marker, so finished work is not redone.
 - **Reruns replace.**  Tables are written in overwrite mode, never appended to.
 
+:func:`catalog_refresh` does the same between two namespaces of the catalog: it reads the star tables by
+name and registers each result set of the finished run as a table for SQL users.
+
 Output goes to ``spark.ledgerlens.reports.dir`` when the session sets it, otherwise to a
 ``ledgerlens`` folder in the session's warehouse directory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import datetime as dt
 import hashlib
-from functools import reduce
+import inspect
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import __version__
 from ledgerlens.plans import customers, exploration, products, trends
-from ledgerlens.plans._common import Job
-from ledgerlens.sources import Star, pin_snapshot, read_star
+from ledgerlens.plans._common import DEFAULT_AS_OF, Job
+from ledgerlens.plans._storage import Storage, report_root
+from ledgerlens.sources import DEFAULT_NAMESPACE, Star, pin_snapshot, read_catalog_star, read_star
 
 ReportSpec = tuple[Callable[..., DataFrame], tuple[str, ...]]
 
@@ -55,46 +61,6 @@ DASHBOARD: dict[str, ReportSpec] = {
 }
 
 
-def report_root(spark: SparkSession) -> str:
-    """Folder the suites write to (see the module docstring)."""
-    root = spark.conf.get("spark.ledgerlens.reports.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerlens"
-    return root.rstrip("/")
-
-
-class _Storage:
-    """The few file-system calls a publishing run needs, on the cluster's file system."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._gateway, self._jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(self._conf)
-
-    def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
-
-    def write_atomically(self, path: str, text: str) -> None:
-        final, staged = self._path(path), self._path(path + ".next")
-        out = self._fs.create(staged, True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        rename = self._jvm.org.apache.hadoop.fs.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), self._conf)
-        files.rename(self._fs.makeQualified(staged), self._fs.makeQualified(final), options)
-
-    def read_text(self, spark: SparkSession, path: str) -> str | None:
-        if not self._fs.exists(self._path(path)):
-            return None
-        lines = spark.read.text(path).collect()
-        return lines[0].value.strip() if lines else None
-
-
 def write_reports(
     spark: SparkSession,
     star: Star,
@@ -109,7 +75,7 @@ def write_reports(
     without it every table is rewritten.  The manifest (report_name, row_count) is read back
     from the written tables, so it states what was actually stored.
     """
-    storage = _Storage(spark, output_root)
+    storage = Storage(spark, output_root)
     number = 0
     while storage.exists(f"{output_root}/runs/{snapshot}-{number}/_manifest/_SUCCESS"):
         number += 1
@@ -135,7 +101,7 @@ def write_reports(
 
 def current_run(spark: SparkSession, output_root: str) -> str | None:
     """Folder of the last complete run under ``output_root``, or ``None``."""
-    run = _Storage(spark, output_root).read_text(spark, f"{output_root}/CURRENT")
+    run = Storage(spark, output_root).read_text(spark, f"{output_root}/CURRENT")
     return f"{output_root}/runs/{run}" if run else None
 
 
@@ -147,6 +113,82 @@ def read_report(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{run}/{name}")
 
 
+def report_totals(spark: SparkSession, output_root: str, names: Sequence[str]) -> DataFrame:
+    """Rows and revenue of result sets of the last complete run.
+
+    ``revenue_total`` is the sum of a result set's ``total_revenue`` with its cents, and NULL if it has
+    no such column or value.
+    """
+    totals = []
+    for name in names:
+        rows = read_report(spark, output_root, name)
+        revenue = F.sum("total_revenue") if "total_revenue" in rows.columns else F.lit(None)
+        totals.append(
+            rows.agg(
+                F.count(F.lit(1)).alias("row_count"), revenue.cast("decimal(38,2)").alias("revenue_total")
+            ).select(F.lit(name).alias("report_name"), "row_count", "revenue_total")
+        )
+    return reduce(DataFrame.unionByName, totals)
+
+
+def reports_as_of(reports: Mapping[str, ReportSpec], as_of: dt.date) -> dict[str, ReportSpec]:
+    """``reports`` with ages taken at ``as_of``."""
+    dated = lambda f: partial(f, as_of=as_of) if "as_of" in inspect.signature(f).parameters else f
+    return {name: (dated(report), tables) for name, (report, tables) in reports.items()}
+
+
+def _register(spark: SparkSession, table: str, path: str) -> None:
+    """Let the catalog table ``table`` read the Parquet files under ``path``.
+
+    A table with the same columns is switched over in one step.  Files are never deleted.
+    """
+    if spark.catalog.tableExists(table):
+        if spark.table(table).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
+        kind = spark.catalog.getTable(table).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{table} is in the way: a {kind} object with other columns")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+
+
+def catalog_refresh(
+    spark: SparkSession,
+    source: str = DEFAULT_NAMESPACE,
+    target: str = "reports",
+    as_of: dt.date = DEFAULT_AS_OF,
+    reports: Mapping[str, ReportSpec] = DASHBOARD,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Refresh ``reports`` from the star registered in ``source``, as tables of the namespace ``target``.
+
+    The star is validated before anything is written.  Tables are switched to the new run only when all
+    of its result sets are complete, so a failed run leaves the old ones in place.  Returns each
+    table as the catalog then has it: table_schema, table_name, column_count and row_count.
+    """
+    star = read_catalog_star(spark, source)
+    root = output_root or f"{report_root(spark)}/catalog/{target}"
+    # Nothing tells whether views have changed, so finished tables of a stopped run are written again.
+    write_reports(spark, star, reports_as_of(reports, as_of), root, f"from-{source}", resume=False)
+    run = current_run(spark, root)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {target}")
+    found = []
+    for name in reports:
+        _register(spark, f"{target}.{name}", f"{run}/{name}")
+        rows = spark.table(f"{target}.{name}")
+        found.append(
+            rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(target).alias("table_schema"),
+                F.lit(name).alias("table_name"),
+                F.lit(len(rows.columns)).cast("bigint").alias("column_count"),
+                "row_count",
+            )
+        )
+    return reduce(DataFrame.unionByName, found)
+
+
 def run_suite(
     spark: SparkSession,
     path: str,

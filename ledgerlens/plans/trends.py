@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import (
     exact_sum,
     line_average,
+    mean_value,
     month_name,
     order_month,
     order_year,
-    truncated_mean,
     weekday_name,
     weekday_number,
 )
@@ -104,7 +104,7 @@ def yearly_trend(sales: DataFrame) -> DataFrame:
     )
     sums = lines.groupBy("order_year").agg(
         exact_sum("sales_amount").alias("total_revenue"),
-        truncated_mean("sales_amount").cast("bigint").alias("avg_order_value"),
+        mean_value(lines, "sales_amount").alias("avg_order_value"),
     )
     yearly = with_distinct_counts(
         sums, lines, ["order_year"],
@@ -134,7 +134,7 @@ def _growth(sales: DataFrame, offset: int, previous: str, change: str, pct: str)
         "order_month",
         month_name("order_month").alias("month_name"),
         "total_revenue",
-        F.col(previous).cast("bigint").alias(previous),
+        previous,
         change,
         pct,
     ).orderBy("order_year", "order_month")

@@ -11,6 +11,7 @@ from ledgerlens.sources.star import (
     Star,
     conform,
     pin_snapshot,
+    read_catalog_star,
     read_star,
     read_table,
     star_from_frames,
@@ -29,6 +30,7 @@ __all__ = [
     "Star",
     "conform",
     "pin_snapshot",
+    "read_catalog_star",
     "read_star",
     "read_table",
     "star_from_frames",

@@ -111,12 +111,12 @@ def _accepts(name: str, declared: T.DataType, actual: T.DataType) -> bool:
     if isinstance(declared, T.LongType):
         if isinstance(actual, _INTEGRAL):
             return True
-        # Money is in whole currency units; an integral decimal converts exactly.
+        # Money can have cents.  Sums need ten more digits, and ratios keep six places.
         return (
             name in _MONEY_COLUMNS
             and isinstance(actual, T.DecimalType)
-            and actual.scale == 0
-            and actual.precision <= 18
+            and actual.scale <= 6
+            and actual.precision <= 28
         )
     if isinstance(declared, T.StringType):
         if name == "order_number":
@@ -144,11 +144,21 @@ def validate_table(df: DataFrame, table: str, extra_required: tuple[str, ...] =
         raise SchemaError(f"{table}: " + "; ".join(problems))
 
 
+def _as_stored(actual: T.DataType) -> bool:
+    """Whether a usable column keeps its own type.
+
+    Money with cents stays decimal.  A timestamp without time zone stays one, as two different times can
+    be the same moment where clocks change.
+    """
+    fractional = isinstance(actual, T.DecimalType) and (actual.scale > 0 or actual.precision > 18)
+    return fractional or isinstance(actual, T.TimestampNTZType)
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Give the declared type to every declared column that the table holds.
 
-    Integral keys and measures widen to ``bigint``, integral decimal money converts
-    exactly to ``bigint`` and a timestamp without time zone reads as ``timestamp``.
+    Integral keys and measures widen to ``bigint``, and money in whole decimals converts exactly to
+    ``bigint``.  Money with cents and timestamps keep their types.
     Columns that already have the declared type are passed through untouched, so
     filters still reach the Parquet scan.  Extra columns are kept as they are.
     """
@@ -156,7 +166,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     cols: list[Column] = []
     for f in df.schema.fields:
         target = declared.get(f.name)
-        keep = target is None or f.dataType == target
+        keep = target is None or f.dataType == target or _as_stored(f.dataType)
         cols.append(F.col(f.name) if keep else F.col(f.name).cast(target).alias(f.name))
     return df.select(*cols)
 
@@ -176,7 +186,7 @@ class Star:
         customers: DataFrame | None = None,
         products: DataFrame | None = None,
         namespace: str = DEFAULT_NAMESPACE,
-        table_type: str = "VIEW",
+        table_type: str | dict[str, str] = "VIEW",
         root: str | None = None,
         loader: Callable[[str], DataFrame] | None = None,
     ):
@@ -185,7 +195,7 @@ class Star:
         #: Namespace the tables are reported under.
         self.namespace = namespace
         #: ``BASE TABLE`` when the tables were read from storage, ``VIEW`` when they
-        #: are derived DataFrames handed in by a caller.
+        #: are derived DataFrames handed in by a caller; by table if they differ.
         self.table_type = table_type
         #: Folder that the tables were read from, if any.
         self.root = root
@@ -260,6 +270,22 @@ def read_star(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE
     )
 
 
+def read_catalog_star(spark: SparkSession, namespace: str = DEFAULT_NAMESPACE) -> Star:
+    """The star registered under its table names in a catalog namespace.
+
+    Stored tables and views are read alike.  All three are looked up and validated at once, and
+    what else the namespace holds is left alone.
+    """
+    names = {table: f"{namespace}.{table}" for table in SCHEMAS}
+    missing = [name for name in names.values() if not spark.catalog.tableExists(name)]
+    if missing:
+        raise SchemaError(f"not in the catalog: {', '.join(missing)}")
+    star = star_from_frames(*(spark.table(name) for name in names.values()), namespace=namespace)
+    kinds = {table: spark.catalog.getTable(name).tableType for table, name in names.items()}
+    star.table_type = {t: "VIEW" if kind == "VIEW" else "BASE TABLE" for t, kind in kinds.items()}
+    return star
+
+
 def pin_snapshot(spark: SparkSession, star: Star) -> tuple[Star, str]:
     """Fix the input files of ``star`` and name that snapshot.
 

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlens.plans import (
     baskets,
+    cleaning,
     cube,
     customers,
     exploration,
@@ -16,7 +17,7 @@ from ledgerlens.plans import (
 )
 from tests.conftest import duck_connection, normalise
 
-MODULES = (exploration, trends, customers, products, quality, operations, cube, baskets)
+MODULES = (exploration, trends, customers, products, quality, operations, cube, baskets, cleaning)
 CASES = [(m, name) for m in MODULES for name in m.SQL]
 
 

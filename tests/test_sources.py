@@ -46,13 +46,21 @@ def test_narrow_integers_and_integral_decimals_widen(spark):
     }
 
 
-def test_fractional_money_is_rejected(spark):
+def test_money_with_cents_stays_decimal(spark):
     from decimal import Decimal
 
     rows = [(*r[:4], Decimal("1.50"), *r[5:]) for r in EDGE_SALES]
     schema = ("order_number string, product_key bigint, customer_key bigint, order_date date, "
               "sales_amount decimal(12,2), quantity bigint, price bigint")
-    with pytest.raises(SchemaError, match="sales_amount"):
+    star = star_from_frames(*_frames(spark, schema, rows))
+    assert star.sales.schema["sales_amount"].dataType.simpleString() == "decimal(12,2)"
+
+
+def test_inexact_money_is_rejected(spark):
+    rows = [(*r[:4], 1.5, *r[5:]) for r in EDGE_SALES]
+    schema = ("order_number string, product_key bigint, customer_key bigint, order_date date, "
+              "sales_amount double, quantity bigint, price bigint")
+    with pytest.raises(SchemaError, match="sales_amount is double"):
         star_from_frames(*_frames(spark, schema, rows))
 
 
@@ -60,5 +68,5 @@ def test_stored_tables_read_with_declared_types(spark, data_root):
     from ledgerlens.sources import read_star
 
     star = read_star(spark, f"{data_root}/sf0.001")
-    assert star.sales.schema["loaded_at"].dataType.simpleString() == "timestamp"
+    assert star.sales.schema["loaded_at"].dataType.simpleString() == "timestamp_ntz"
     assert star.table_type == "BASE TABLE"
