@@ -28,7 +28,7 @@ from ledgerlens.llm._store import read_table
 WINDOW = 10
 #: Bytes of item texts that are sent to the executors at once.  More items are searched
 #: for in further passes over the documents.
-ITEM_BLOCK_BYTES = 32_000_000
+ITEM_BLOCK_BYTES = 4_000_000
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _ITEMS = pa.list_(pa.string())
@@ -125,10 +125,14 @@ def find_passages(
     Columns: ``id_col``; ``n_words``; ``spans``, the stretches of words inside occurrences
     (first word, word after the last; apart from each other); ``items``, the ids as
     strings of the items found, without NULL ids.  Missing and empty texts have no words
-    and no spans, on either side.  Repeated items count once.  ``id_col`` must be unique
-    when the items need more than one block.
+    and no spans, on either side.  Repeated items count once.
     """
-    parts = []
+    id_type, parts = docs.schema[id_col].dataType, []
+    # Rows are told apart by their text as well, for when the results of several blocks are joined.
+    rows = docs.select(
+        F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("hash")).alias("row"),
+        docs[text_col].alias("text"),
+    )
     for block in _item_blocks(items, item_col, item_text_col, item_block_bytes):
         sent = docs.sparkSession.sparkContext.broadcast(block)
 
@@ -150,9 +154,10 @@ def find_passages(
             return work
 
         columns = "n_words long, spans array<struct<start: long, stop: long>>, items array<string>"
-        parts.append(map_texts(docs, id_col, text_col, columns, setup))
+        parts.append(map_texts(rows, "row", "text", columns, setup))
+    own_id = F.col("row.id").cast(id_type).alias(id_col)
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].select(own_id, "n_words", "spans", "items")
     # Each block of items gives sorted spans of its own; blocks are few, so are the lists.
     merged = F.expr(
         """aggregate(array_sort(flatten(collect_list(spans))),
@@ -165,12 +170,16 @@ def find_passages(
     )
     return (
         reduce(DataFrame.unionByName, parts)
-        .groupBy(id_col)
+        .groupBy("row")
         .agg(
+            F.count("*").alias("n"),
             F.max("n_words").alias("n_words"),
             merged.alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         )
+        # Equal rows have equal results, and each of them comes back.
+        .select(own_id, "n_words", "spans", "items", F.explode(F.expr(f"sequence(1, n div {len(parts)})")))
+        .drop("col")
     )
 
 

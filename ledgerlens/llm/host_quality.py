@@ -80,14 +80,16 @@ def host_rates(judged: DataFrame) -> DataFrame:
     """``host`` and ``host_rate``, the shrunk share of its documents that failed.
 
     ``judged`` has ``host`` and the boolean ``failed``.  The beta prior has the mean and the
-    variance of the rates of all hosts, each counted by its documents.
+    variance of the rates of all hosts, each counted by its documents.  Rates of few documents vary by
+    chance; what is to be expected of that is taken off the variance.
     """
     n, k = F.col("n_docs"), F.col("n_failed")
     hosts = judged.groupBy("host").agg(
         F.count("*").alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed")
     )
     mean = F.sum(k) / F.sum(n)
-    prior = hosts.agg(mean.alias("mean"), (F.sum(k * k / n) / F.sum(n) - mean * mean).alias("variance"))
+    chance = F.count("*") * mean * (1 - mean) / F.sum(n)
+    prior = hosts.agg(mean.alias("mean"), (F.sum(k * k / n) / F.sum(n) - mean * mean - chance).alias("variance"))
     # A beta distribution is as strong as this many documents.
     strength = F.greatest(
         F.col("mean") * (1 - F.col("mean")) / F.greatest("variance", F.lit(1e-6)) - 1, F.lit(1.0)

@@ -67,6 +67,23 @@ def load_encoding(path: str):
     )
 
 
+class Encoder:
+    """Token ids of texts; what the fast encoder can't take goes to the vocabulary's own library."""
+
+    def __init__(self, path: str):
+        self.path, self.fast, self.exact = path, load_encoding(path), None
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        except ValueError:  # such as a very long run of spaces
+            if self.exact is None:
+                from tokenizers import Tokenizer
+
+                self.exact = Tokenizer.from_file(self.path)
+            return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4")
+
+
 def balance(
     lengths: np.ndarray, sequence_length: int = SEQUENCE_LENGTH
 ) -> list[tuple[int, int, int, int, int]]:
@@ -107,7 +124,8 @@ def pack(
     """Pieces of all documents, with their place in sequences of ``sequence_length`` tokens.
 
     Each document is its token ids and then ``separator``; a missing text counts as empty,
-    so every document has at least one token.  Columns: ``id_col``; ``start``, the tokens
+    so every document has at least one token.  Documents of equal length are placed in their order, and
+    repeated rows are packed one by one.  Columns: ``id_col``; ``start``, the tokens
     of the document before the piece; ``length``; ``doc_tokens``; ``sequence_id``, unique
     but not gapless; ``offset`` in the sequence; ``ids``, little-endian unsigned 32-bit
     token ids.
@@ -130,7 +148,7 @@ def pack(
         return batch, int(sequence.max()) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer_path)
+        encoder = Encoder(tokenizer_path)
         end = np.array([separator], "<u4")
         first = TaskContext.get().partitionId() << 40
         ids, tokens, n = [], [], 0
@@ -138,8 +156,7 @@ def pack(
             for part in slices(batch, 1_000_000):
                 ids.append(part.column(0))
                 for text in part.column(1).to_pylist():
-                    made = encoding.encode_to_numpy(text or "", allowed_special="all")
-                    tokens.append(np.concatenate([made.astype("<u4", copy=False), end]))
+                    tokens.append(np.concatenate([encoder.encode(text or ""), end]))
                     n += len(tokens[-1])
                 if n >= batch_tokens:
                     out, used = packed(ids, tokens, first)

@@ -135,8 +135,12 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     """Places in ``a`` of a longest common subsequence of ``a`` and ``b``.
 
     A number holds a whole row of the usual table: its bit for a line of ``b`` is 0 where the
-    length grows.  So long pages take no more than a few operations for each line.
+    length grows.  So long pages take no more than a few operations for each line.  Lines that only one
+    page has are left out first, as they can't be in a common subsequence.
     """
+    common = set(a).intersection(b)
+    known = [i for i, line in enumerate(a) if line in common]
+    a, b = [a[i] for i in known], [line for line in b if line in common]
     places: dict[str, int] = {}
     for j, line in enumerate(b):
         places[line] = places.get(line, 0) | 1 << j
@@ -152,7 +156,7 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
         else:
             i -= 1
             if rows[i] >> j - 1 & 1:
-                found.add(i)
+                found.add(known[i])
                 j -= 1
     return found
 
@@ -160,7 +164,8 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 def main_text(lines: list[tuple[str, int]], neighbours: list[list[str]]) -> str:
     """Text of a page: lines that differ from its neighbours', or those of its article.
 
-    ``neighbours`` are the lines of other pages outside of their articles.
+    Blocks are set apart by an empty line.  ``neighbours`` are the lines of other pages outside of their
+    articles.
     """
     outside = [i for i, (_, place) in enumerate(lines) if place != ARTICLE]
     own = [lines[i][0] for i in outside]
@@ -171,7 +176,7 @@ def main_text(lines: list[tuple[str, int]], neighbours: list[list[str]]) -> str:
             shared |= {outside[i] for i in found}
     left = [line for i, line in enumerate(lines) if i not in shared]
     least = ARTICLE if len(outside) < len(lines) else BODY
-    return "\n".join(line for line, place in left if place >= least)
+    return "\n\n".join(line for line, place in left if place >= least)
 
 
 def extract_text(

@@ -28,6 +28,8 @@ from ledgerlens.llm._store import read_table
 TOKEN_LIMIT = 4096
 #: Words, and neighbouring tokens, that a task remembers before it starts afresh.
 REMEMBERED = 300_000
+#: Characters of all words that a task remembers; a text without spaces is one word.
+REMEMBERED_CHARS = 20_000_000
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -52,6 +54,7 @@ class PrefixCounts:
             raise ValueError("pieces with a space after another character aren't supported")
         self.longest = max(map(len, self.scores))
         self.words: dict[str, int] = {}
+        self.chars = 0
         self.neighbours: dict[tuple[str, str], bool] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -93,9 +96,11 @@ class PrefixCounts:
         """The words of ``text``, the first with one more space, and the tokens up to each."""
         words = _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
         if new := [w for w in set(words) if w not in self.words]:
-            if len(self.words) > REMEMBERED:
+            if len(self.words) > REMEMBERED or self.chars > REMEMBERED_CHARS:
                 self.words.clear()
+                self.chars = 0
                 new = list(set(words))
+            self.chars += sum(map(len, new))
             # The model puts a space before each word again.
             made = self.model.encode([w[1:] for w in new], num_threads=1)
             self.words.update(zip(new, map(len, made), strict=True))

@@ -26,6 +26,8 @@ from ledgerlens.llm._store import read_table
 
 #: Labelled documents of each kind, toxic or clean, that are learnt from at most.
 SAMPLE_DOCUMENTS = 1_500
+#: Bytes of the longest text that is learnt from, so that the sample fits into memory.
+SAMPLE_TEXT_BYTES = 64_000
 #: Lengths of the beginnings of words that have weights.
 BEGINNINGS = (4, 5, 6, 7, 8)
 #: A word is labelled if its log odds ratio is this many standard errors above ``LEAST_ODDS``.
@@ -199,16 +201,18 @@ def learn_from_labels(
     """The model of :func:`learn_toxicity` from a bounded sample of the labelled documents.
 
     About ``sample_documents`` toxic and as many clean ones are drawn by a hash of their ids
-    and learnt on the driver.  Documents without a text or label teach nothing.
+    and learnt on the driver.  Documents without a text or label teach nothing, and those with more than
+    ``SAMPLE_TEXT_BYTES`` are left out.  A document's labels count once: it is toxic if one of them says so.
     """
     known = labels.select(
         labels[id_col].alias("id"), (labels[label_col] > 0).cast("int").alias("toxic")
-    ).dropna()
+    ).dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     shares = tuple(min(1.0, sample_documents / sizes.get(k, 1)) for k in (0, 1))
     drawn = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     sample = known.where(drawn < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).dropna()
+    texts = texts.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
     rows = texts.join(F.broadcast(sample), "id").select("text", "toxic").collect()
     rows.sort()
     return learn_toxicity([r["text"] for r in rows], [r["toxic"] for r in rows], shares)

@@ -76,3 +76,16 @@ def test_stored_documents(spark, data_root, size):
     got = {r[0]: tuple(r[1:]) for r in contamination_report(docs, items).collect()}
     short = docs.where("length(text) < 3000").select("doc_id", "text").limit(60).collect()
     assert short and all(got[i] == brute_force(t, listed) for i, t in short)
+
+
+def test_repeated_ids_and_several_blocks(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, passage), (1, passage), (1, "other words"), (None, passage), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(i, f"item {i} " + passage) for i in range(3)], "item_id long, text string")
+    for size in (10**6, 12):
+        found = find_passages(docs, items, item_block_bytes=size)
+        assert found.columns == ["doc_id", "n_words", "spans", "items"]
+        assert sorted(((r["doc_id"], r["n_words"], len(r["items"])) for r in found.collect()), key=str) == [
+            (1, 12, 3), (1, 12, 3), (1, 2, 0), (2, 0, 0), (None, 12, 3)
+        ]

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.packing import balance, load_encoding, pack, packing_report
+from ledgerlens.llm.packing import balance, load_encoding, pack, packing_report, tokenizer_file
 
 ODD_TEXTS = [
     None, "", "a", " ", "\n\n  \t x", "I'll say: it's 3,000 €!", "日本語     text", "🙂🙂 ok",
@@ -68,3 +68,12 @@ def test_report(spark):
     ids = [*tokenizer().encode("a b", add_special_tokens=False).ids, 0]
     assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
     assert packing_report(docs.limit(0)).count() == 0
+
+
+def test_very_long_runs_of_spaces(spark):
+    path = tokenizer_file()
+    text = " " * 2_000_000 + "a"
+    docs = spark.createDataFrame([(1, text), (2, "some words")], "doc_id long, text string")
+    pieces = [r for r in pack(docs, path).orderBy("start").collect() if r["doc_id"] == 1]
+    want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [0]
+    assert np.frombuffer(b"".join(r["ids"] for r in pieces), "<u4").tolist() == want

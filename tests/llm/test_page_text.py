@@ -52,8 +52,8 @@ def test_differences_between_neighbours_are_the_text(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = [tuple(r) for r in extract_text(pages.selectExpr("*", "1 AS host", "2 AS text")).collect()]
     assert sorted((i, t) for i, _, t in got) == [
-        *((i, f"Text {i}\nMore {i}, and still more text") for i in range(6)),
-        (10, "Our shop\nWe use cookies\nalone\nCall us"), (11, ""), (12, ""), (13, "copy"), (13, "copy"),
+        *((i, f"Text {i}\n\nMore {i}, and still more text") for i in range(6)),
+        (10, "Our shop\n\nWe use cookies\n\nalone\n\nCall us"), (11, ""), (12, ""), (13, "copy"), (13, "copy"),
     ]
     assert {u for i, u, _ in got if i == 3} == {"http://a.example/3"}
     assert page_text_report(pages.limit(0)).count() == 0
@@ -68,4 +68,20 @@ def test_stored_pages(spark, data_root):
         article = re.search(r"<article>(.*)</article>", html[r["page_id"]], re.DOTALL)[1]
         blocks = re.split(r"</?(?:p|h1|br)>", article)
         lines = (" ".join(unescape(re.sub("</?b>", "", b)).split()) for b in blocks)
-        assert r["text"] == "\n".join(x for x in lines if x) and r["n_chars"] == len(r["text"])
+        assert r["text"] == "\n\n".join(x for x in lines if x) and r["n_chars"] == len(r["text"])
+
+
+def test_neighbours_decide(spark):
+    """A line that the other pages have is no text; without them it would be."""
+    rows = [(i, f"http://a.example/{i}", page(f"<p>Text {i}, told at some length by this page alone")) for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    alone = pages.selectExpr("page_id", "concat('http://', page_id, '.example/') AS url", "html")
+    assert {r["text"] for r in extract_text(pages).collect()} == {f"Text {i}, told at some length by this page alone" for i in range(4)}
+    assert all("We use cookies" in r["text"] for r in extract_text(alone).collect())
+
+
+def test_very_long_pages(spark):
+    body = lambda i: page("".join(f"<p>Line {k} of {i}" for k in range(60_000)))
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", body(i)) for i in range(2)], "page_id long, url string, html string")
+    got = extract_text(pages).collect()
+    assert all(r["text"].count("\n\n") == 59_999 and "cookies" not in r["text"] for r in got)
