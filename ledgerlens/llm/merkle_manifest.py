@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,10 +49,14 @@ def address(level: int, number: int, levels: int) -> int:
     return place
 
 
-@cache
+_ADDRESSES: dict[int, list[list[int]]] = {}
+
+
 def addresses(levels: int) -> list[list[int]]:
-    """Places of all nodes by level and number."""
-    return [[address(k, i, levels) for i in range(FANOUT**k)] for k in range(levels)]
+    """Places of all nodes by level and number, worked out once."""
+    if levels not in _ADDRESSES:
+        _ADDRESSES[levels] = [[address(k, i, levels) for i in range(FANOUT**k)] for k in range(levels)]
+    return _ADDRESSES[levels]
 
 
 def build_block(leaves: Sequence[str], height: int) -> tuple[str, bytes]:
