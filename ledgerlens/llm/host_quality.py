@@ -3,7 +3,9 @@
 Each document is measured against simple rules.  Two of them decide by themselves: a text
 with very few words, or one that mostly repeats itself, is dropped.  The others are only
 signs, which a good page may show now and then.  So the documents of each host that break
-any rule are counted, and one that shows a sign is dropped if its host has many of them.
+any rule are counted, and one that shows a sign is dropped if its host has many more of them
+than the corpus as a whole.  What counts is the ratio of odds, so hosts are told apart whether such
+documents are rare or common.
 
 The rate of a host with few documents says little.  All hosts together give a beta
 distribution of rates, and each host's own counts are added to it, so that small hosts
@@ -27,8 +29,9 @@ REPEATED_PERCENT = 50
 SYMBOLS_PER_WORD = 0.1
 REPEATED_LINES = 0.5
 WORD_LENGTHS = (3.0, 10.0)
-#: Shrunk share of a host's documents that break rules, above which signs count.
-HOST_LIMIT = 0.1
+#: Signs count on hosts whose odds of a document that breaks rules are this many times those of
+#: all documents.
+HOST_ODDS = 1.5
 RUN_WORDS = 3
 
 _SPACES = b"\t\n\v\f\r "
@@ -77,7 +80,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
-    """``host`` and ``host_rate``, the shrunk share of its documents that failed.
+    """``host``, ``host_rate``, the shrunk share of its documents that failed, and ``overall_rate``.
 
     ``judged`` has ``host`` and the boolean ``failed``.  The beta prior has the mean and the
     variance of the rates of all hosts, each counted by its documents.  Rates of few documents vary by
@@ -95,12 +98,14 @@ def host_rates(judged: DataFrame) -> DataFrame:
         F.col("mean") * (1 - F.col("mean")) / F.greatest("variance", F.lit(1e-6)) - 1, F.lit(1.0)
     )
     rate = (k + F.col("mean") * strength) / (n + strength)
-    return hosts.crossJoin(F.broadcast(prior)).select("host", rate.alias("host_rate"))
+    return hosts.crossJoin(F.broadcast(prior)).select(
+        "host", rate.alias("host_rate"), F.col("mean").alias("overall_rate")
+    )
 
 
 def judge(
     docs: DataFrame,
-    host_limit: float = HOST_LIMIT,
+    host_odds: float = HOST_ODDS,
     id_col: str = "doc_id",
     text_col: str = "text",
     host_col: str = "source",
@@ -130,7 +135,9 @@ def judge(
         .withColumn("failed", F.col("base_failed") | F.col("sign"))
     )
     hosts = host_rates(judged).withColumnRenamed("host", "known_host")
-    kept = ~F.col("base_failed") & ~(F.col("sign") & (F.col("host_rate") > host_limit))
+    rate, overall = F.col("host_rate"), F.col("overall_rate")
+    bad_host = rate * (1 - overall) > host_odds * overall * (1 - rate)
+    kept = ~F.col("base_failed") & ~(F.col("sign") & bad_host)
     return judged.join(hosts, F.col("host").eqNullSafe(F.col("known_host"))).select(
         F.col("id").alias(id_col),
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

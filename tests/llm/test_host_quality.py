@@ -46,6 +46,20 @@ def test_signs_count_only_on_bad_hosts(spark):
     assert judge(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("better,worse", [(1, 10), (12, 19)])
+def test_hosts_are_judged_against_the_overall_rate(spark, better, worse):
+    """Of 20 documents of a host, so many show a sign; overall that is rare or common."""
+    clean = " ".join(f"word{i}" for i in range(80))
+    rows = [
+        (1000 * host + i, clean + " #" * 30 * (i % 20 < (worse if host == 9 else better)), f"host{host}")
+        for host in range(10)
+        for i in range(100)
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    dropped = {r["doc_id"] for r in judge(docs).where("NOT kept").collect()}
+    assert dropped == {i for i, text, _ in rows if i >= 9000 and "#" in text}
+
+
 def test_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
