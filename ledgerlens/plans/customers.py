@@ -55,6 +55,29 @@ def _by_revenue() -> F.Column:
     return F.col("total_revenue").desc_nulls_last()
 
 
+OVERVIEW_ATTRIBUTES = ["first_name", "last_name", "country", "gender", "marital_status", "birthdate"]
+OVERVIEW_MEASURES = ["first_order_date", "last_order_date", "total_revenue", "total_quantity", "amount_count"]
+
+
+def overview_columns(as_of: dt.date | str | None = DEFAULT_AS_OF) -> list[F.Column]:
+    """Columns of :func:`customer_overview`, from a customer's attributes and totals."""
+    return [
+        F.col("customer_key"),
+        full_name("first_name", "last_name").alias("customer_name"),
+        F.col("country"),
+        F.col("gender"),
+        F.col("marital_status"),
+        years_between("birthdate", as_of_date(as_of)).alias("age"),
+        F.col("first_order_date"),
+        F.col("last_order_date"),
+        month_span("first_order_date", "last_order_date").alias("customer_lifespan_months"),
+        F.col("total_orders"),
+        F.col("total_revenue"),
+        F.col("total_quantity"),
+        rounded_ratio("total_revenue", "amount_count").alias("avg_order_value"),
+    ]
+
+
 def customer_overview(
     sales: DataFrame, customers: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -64,26 +87,12 @@ def customer_overview(
     boundaries, distinct orders, revenue, quantity and ``avg_order_value``, which is
     the mean line amount to two places (a mean per line, not per order).
     """
-    attrs = ["first_name", "last_name", "country", "gender", "marital_status", "birthdate"]
-    measures = ["first_order_date", "last_order_date", "total_revenue", "total_quantity", "amount_count"]
     rows = by_dimension_key(
-        rollup_by_key(sales, customers, "customer_key", attrs, measures, orders=True)
+        rollup_by_key(sales, customers, "customer_key", OVERVIEW_ATTRIBUTES, OVERVIEW_MEASURES, orders=True)
+    )
+    return rows.select(*overview_columns(as_of)).orderBy(
+        _by_revenue(), F.col("customer_key").asc_nulls_first()
     )
-    return rows.select(
-        "customer_key",
-        full_name("first_name", "last_name").alias("customer_name"),
-        "country",
-        "gender",
-        "marital_status",
-        years_between("birthdate", as_of_date(as_of)).alias("age"),
-        "first_order_date",
-        "last_order_date",
-        month_span("first_order_date", "last_order_date").alias("customer_lifespan_months"),
-        "total_orders",
-        "total_revenue",
-        "total_quantity",
-        rounded_ratio("total_revenue", "amount_count").alias("avg_order_value"),
-    ).orderBy(_by_revenue(), F.col("customer_key").asc_nulls_first())
 
 
 CUSTOMER_OVERVIEW_SQL = f"""

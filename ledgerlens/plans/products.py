@@ -51,6 +51,23 @@ def _profit() -> F.Column:
     return F.col("total_revenue") - F.col("cost") * F.col("total_quantity")
 
 
+OVERVIEW_ATTRIBUTES = ["product_name", "category", "subcategory", "product_line", "cost"]
+OVERVIEW_MEASURES = ["total_quantity", "total_revenue", "amount_count"]
+
+
+def overview_columns() -> list[F.Column]:
+    """Columns of :func:`product_overview`, from a product's attributes and totals."""
+    return [
+        F.col("product_key"),
+        *map(F.col, OVERVIEW_ATTRIBUTES),
+        F.col("total_orders"),
+        F.col("total_quantity"),
+        F.col("total_revenue"),
+        rounded_ratio("total_revenue", "amount_count").alias("avg_order_value"),
+        _profit().alias("total_profit"),
+    ]
+
+
 def product_overview(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Scorecard per sold product: attributes, orders, quantity, revenue, mean line, profit.
 
@@ -58,22 +75,10 @@ def product_overview(sales: DataFrame, products: DataFrame) -> DataFrame:
     ``total_revenue - cost * total_quantity``, not a sum of line profits, so a line
     with a NULL amount or quantity does not drop out of one term only.
     """
-    attrs = ["product_name", "category", "subcategory", "product_line", "cost"]
     rows = by_dimension_key(
-        rollup_by_key(
-            sales, products, "product_key", attrs,
-            ["total_quantity", "total_revenue", "amount_count"], orders=True,
-        )
+        rollup_by_key(sales, products, "product_key", OVERVIEW_ATTRIBUTES, OVERVIEW_MEASURES, orders=True)
     )
-    return rows.select(
-        "product_key",
-        *attrs,
-        "total_orders",
-        "total_quantity",
-        "total_revenue",
-        rounded_ratio("total_revenue", "amount_count").alias("avg_order_value"),
-        _profit().alias("total_profit"),
-    ).orderBy(_by_revenue(), F.col("product_key").asc_nulls_first())
+    return rows.select(*overview_columns()).orderBy(_by_revenue(), F.col("product_key").asc_nulls_first())
 
 
 PRODUCT_OVERVIEW_SQL = f"""
