@@ -33,6 +33,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import exact_sum, month_name, order_month, order_year
@@ -121,13 +122,19 @@ def fact_stream(
         existing = None  # nothing has landed yet, so there is nothing to check
     if existing is not None:
         validate_table(existing, "fact_sales", extra_required=("loaded_at",))
-    reader = spark.readStream.schema(FACT_SALES).options(**only)
+    schema = FACT_SALES
+    if existing is not None and isinstance(existing.schema["loaded_at"].dataType, T.TimestampNTZType):
+        # Times without a zone must not shift with that of the session.
+        schema = T.StructType([
+            T.StructField(f.name, T.TimestampNTZType()) if f.name == "loaded_at" else f for f in FACT_SALES.fields
+        ])
+    reader = spark.readStream.schema(schema).options(**only)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
 
 
-def _start(
+def start_stream(
     spark: SparkSession,
     source: str,
     name: str,
@@ -137,6 +144,7 @@ def _start(
     available_now: bool,
     file_names: str | None,
 ) -> StreamingQuery:
+    """Start a stream of the order lines in ``source`` that hands each batch to ``merge``."""
     checkpoint = checkpoint or f"{checkpoint_root(spark)}/ledgerlens/streams/{name}"
     writer = (
         fact_stream(spark, source, max_files_per_trigger, file_names)
@@ -221,7 +229,7 @@ def start_monthly_trend(
     ``spark.checkpoint.dir``) the stream's progress.  With ``available_now`` the job
     processes what has landed and stops.
     """
-    return _start(
+    return start_stream(
         spark,
         source,
         "monthly_trend_stream",
@@ -283,7 +291,7 @@ def start_daily_revenue(
     file_names: str | None = None,
 ) -> StreamingQuery:
     """Start the stream that upserts changed days into the daily revenue table."""
-    return _start(
+    return start_stream(
         spark,
         source,
         "daily_revenue_stream",

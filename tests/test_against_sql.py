@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens.plans import (
+    assortment,
     baskets,
     cleaning,
     cube,
@@ -17,7 +18,7 @@ from ledgerlens.plans import (
 )
 from tests.conftest import duck_connection, normalise
 
-MODULES = (exploration, trends, customers, products, quality, operations, cube, baskets, cleaning)
+MODULES = (exploration, trends, customers, products, quality, operations, cube, baskets, cleaning, assortment)
 CASES = [(m, name) for m in MODULES for name in m.SQL]
 
 
@@ -38,7 +39,7 @@ ORDERED = {
     "category_monthly_trend", "column_inventory", "table_inventory",
     "customer_cohort_retention", "customer_recency_frequency", "shipping_delay_profile", "late_line_report",
     "return_rate_by_product", "return_rate_by_category", "price_consistency_audit",
-    "basket_size_profile", "segment_migration",
+    "basket_size_profile", "segment_migration", "product_abc_classes",
 }
 
 
