@@ -4,6 +4,8 @@ Orders are reduced to their different products, and each order then yields its p
 An order with very many products would yield all its pairs in one task.  Its products are therefore
 dealt into chunks, and each two chunks meet in a row of their own, which Spark spreads over
 tasks.  Every pair still occurs exactly once.
+
+The lines are dealt into parts by their number, so a task needs the same memory however many there are.
 """
 
 from __future__ import annotations
@@ -15,9 +17,16 @@ from ledgerlens.plans._common import star_job
 
 #: Products of an order whose pairs are made in one row; orders with more are dealt into chunks.
 CHUNK = 256
+#: Order lines for each part that one task works on.
+LINES_IN_PART = 250_000
+
+
+def _dealt(rows: DataFrame, parts: int | None, *keys: str) -> DataFrame:
+    """``rows`` in ``parts`` partitions by ``keys``; without a number Spark chooses when it groups them."""
+    return rows.repartition(parts, *keys) if parts else rows
 
 
-def baskets(sales: DataFrame) -> DataFrame:
+def baskets(sales: DataFrame, parts: int | None = None) -> DataFrame:
     """Different products of each order, as ``(order_number, product_key)``.
 
     Lines without an order number or product, and returns, are left out; a line whose quantity
@@ -25,11 +34,13 @@ def baskets(sales: DataFrame) -> DataFrame:
     """
     bought = F.col("quantity").isNull() | (F.col("quantity") >= 0)
     known = F.col("order_number").isNotNull() & F.col("product_key").isNotNull()
-    return sales.where(known & bought).select("order_number", "product_key").distinct()
+    lines = sales.where(known & bought).select("order_number", "product_key")
+    return _dealt(lines, parts, "order_number", "product_key").distinct()
 
 
-def product_pairs(bought: DataFrame, chunk: int = CHUNK) -> DataFrame:
+def product_pairs(bought: DataFrame, chunk: int = CHUNK, parts: int | None = None) -> DataFrame:
     """``(product_key_a, product_key_b)``, a below b, once for each order that has both."""
+    bought = _dealt(bought, parts, "order_number")
     sizes = bought.groupBy("order_number").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     several = bought.join(sizes, "order_number").withColumn("chunks", F.expr(f"(n - 1) div {chunk} + 1"))
     own = F.pmod(F.xxhash64("product_key"), F.col("chunks")).alias("own")
@@ -37,7 +48,8 @@ def product_pairs(bought: DataFrame, chunk: int = CHUNK) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)).alias("other")
     dealt = several.select("order_number", "product_key", own, "chunks").select("*", other)
     meeting = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    rows = dealt.groupBy("order_number", *meeting).agg(F.collect_list(F.struct("product_key", "own")).alias("items"))
+    dealt = dealt.select("order_number", "product_key", "own", *meeting)
+    rows = _dealt(dealt, parts, "order_number", "low", "high").groupBy("order_number", "low", "high").agg(F.collect_list(F.struct("product_key", "own")).alias("items"))
     firsts = rows.select("low", "high", "items", F.explode("items").alias("a"))
     # Two products of one chunk share several rows; only that of their chunk alone counts.
     paired = """filter(items, b -> b.product_key > a.product_key
@@ -54,8 +66,9 @@ def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame
     those with both.  ``lift`` is ``orders_together`` divided by what it would be if products were
     bought independently.  Names are NULL for unknown products.  No pair is dropped for being rare.
     """
-    bought = baskets(sales)
-    orders = bought.select("order_number").distinct().agg(F.count(F.lit(1))).scalar()
+    parts = sales.count() // LINES_IN_PART + 1
+    bought = baskets(sales, parts)
+    orders = _dealt(bought.select("order_number"), parts, "order_number").distinct().agg(F.count(F.lit(1))).scalar()
     counts = bought.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"))
     names = products.select(F.col("product_key").alias("named_key"), "product_name")
     counts = counts.join(names, F.col("product_key") == F.col("named_key"), "left")
@@ -64,7 +77,7 @@ def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame
         F.col("product_name").alias(f"product_name_{s}"),
         F.col("orders").alias(f"orders_{s}"),
     )
-    pairs = product_pairs(bought).groupBy("product_key_a", "product_key_b").agg(
+    pairs = product_pairs(bought, parts=parts).groupBy("product_key_a", "product_key_b").agg(
         F.count(F.lit(1)).alias("orders_together")
     )
     chance = F.col("orders_a").cast("double") * F.col("orders_b")

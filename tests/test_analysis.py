@@ -60,6 +60,20 @@ def test_pairs_of_large_orders(spark, chunk):
     assert Counter(tuple(r) for r in baskets.product_pairs(bought, chunk).collect()) == want
 
 
+def test_more_lines_are_dealt_into_more_parts(edge, monkeypatch):
+    want = normalise(baskets.products_bought_together(edge.sales, edge.products).collect())
+    dealt, pairs = [], baskets.product_pairs
+
+    def counted(bought, **options):
+        dealt.append(bought.rdd.getNumPartitions())
+        return pairs(bought, **options)
+
+    monkeypatch.setattr(baskets, "product_pairs", counted)
+    monkeypatch.setattr(baskets, "LINES_IN_PART", 3)
+    assert normalise(baskets.products_bought_together(edge.sales, edge.products).collect()) == want
+    assert dealt == [edge.sales.count() // 3 + 1]
+
+
 def test_products_bought_together_by_hand(spark):
     day = D(2023, 1, 1)
     line = lambda order, product, quantity=1: (order, product, 1, day, 5, quantity, 5)
