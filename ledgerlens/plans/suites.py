@@ -35,6 +35,7 @@ import datetime as dt
 import hashlib
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,10 @@ DASHBOARD: dict[str, ReportSpec] = {
 }
 
 
+#: Reports written at the same time.  Each ends in small steps that leave most of a cluster idle.
+AT_ONCE = 6
+
+
 def write_reports(
     spark: SparkSession,
     star: Star,
@@ -81,11 +86,15 @@ def write_reports(
         number += 1
     run = f"{output_root}/runs/{snapshot}-{number}"
     args = {"star": star, "sales": star.sales, "customers": star.customers, "products": star.products}
-    for name, (report, tables) in reports.items():
+
+    def write(name: str) -> None:
+        report, tables = reports[name]
         target = f"{run}/{name}"
-        if resume and storage.exists(f"{target}/_SUCCESS"):
-            continue
-        report(*(args[t] for t in tables)).write.mode("overwrite").parquet(target)
+        if not (resume and storage.exists(f"{target}/_SUCCESS")):
+            report(*(args[t] for t in tables)).write.mode("overwrite").parquet(target)
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(write, reports))
     counts = [
         spark.read.parquet(f"{run}/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +113,15 @@ def test_a_rerun_leaves_the_published_run_alone(spark, inputs, scratch_dir):
     suites.write_reports(spark, star, {**reports, "look": (look, ("sales",))}, root, name)
     assert suites.current_run(spark, root) == f"{root}/runs/{name}-1"
     assert os.path.exists(f"{published}/_manifest/_SUCCESS")
+
+
+def test_reports_are_written_at_the_same_time(spark, inputs, scratch_dir):
+    both = threading.Barrier(2, timeout=60)
+
+    def meets(*_):
+        both.wait()
+        return spark.range(1)
+
+    reports = {"one": (meets, ("sales",)), "other": (meets, ("sales",))}
+    manifest = suites.run_suite(spark, inputs, reports, f"{scratch_dir}/suite-at-once", resume=False)
+    assert sorted(map(tuple, manifest.collect())) == [("one", 1), ("other", 1)]
