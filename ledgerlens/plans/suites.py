@@ -128,9 +128,11 @@ def report_totals(spark: SparkSession, output_root: str, names: Sequence[str]) -
     ``revenue_total`` is the sum of a result set's ``total_revenue`` with its cents, and NULL if it has
     no such column or value.
     """
-    totals = []
+    run, totals = current_run(spark, output_root), []
+    if run is None:
+        raise FileNotFoundError(f"no complete run under {output_root}")
     for name in names:
-        rows = read_report(spark, output_root, name)
+        rows = spark.read.parquet(f"{run}/{name}")
         revenue = F.sum("total_revenue") if "total_revenue" in rows.columns else F.lit(None)
         totals.append(
             rows.agg(

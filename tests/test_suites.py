@@ -125,3 +125,12 @@ def test_reports_are_written_at_the_same_time(spark, inputs, scratch_dir):
     reports = {"one": (meets, ("sales",)), "other": (meets, ("sales",))}
     manifest = suites.run_suite(spark, inputs, reports, f"{scratch_dir}/suite-at-once", resume=False)
     assert sorted(map(tuple, manifest.collect())) == [("one", 1), ("other", 1)]
+
+
+def test_totals_are_of_one_run(spark, inputs, scratch_dir, monkeypatch):
+    root, reports = f"{scratch_dir}/suite-totals", dict(list(exploration.REPORTS.items())[:3])
+    suites.run_suite(spark, inputs, reports, root, resume=False)
+    looked, current_run = [], suites.current_run
+    monkeypatch.setattr(suites, "current_run", lambda *args: looked.append(args) or current_run(*args))
+    assert suites.report_totals(spark, root, list(reports)).count() == 3
+    assert len(looked) == 1
