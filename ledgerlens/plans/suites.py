Count the rows of a finished run in one pass

Symptom: dashboard_refresh and the other suites look at every written table twice more to make their manifest, each in steps of its own.
Evidence: The plans of dashboard_refresh on 0.6 million order lines had 196 exchanges and 326 aggregations; 94 of these aggregations only counted written rows. Each count also had a job to find out the table's schema.
Fix: One scan over the files of all tables counts their rows by table. It reads no column. Tables without rows are listed with 0 as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2402 -> 1733 s, shuffle 8.76 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 11.75 -> 7.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 10879 -> 7000 s, shuffle 57.21 -> 39.42 GB, spill 0.00 -> 0.00 GB, read 70.16 -> 42.35 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 2424 -> 1627 s, shuffle 8.85 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 11.48 -> 6.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -40,6 +40,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens import __version__
 from ledgerlens.plans import customers, exploration, products, trends
@@ -66,6 +67,25 @@ DASHBOARD: dict[str, ReportSpec] = {
 AT_ONCE = 6
 
 
+def stored_rows(spark: SparkSession, run: str, names: Sequence[str]) -> DataFrame:
+    """``report_name`` and ``row_count`` of the tables of ``run``, in the order of ``names``.
+
+    One pass over the files of all tables counts their rows.  No column is read, so their schemas don't matter.
+    """
+    table = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    rows = spark.read.schema(StructType()).parquet(*(f"{run}/{name}" for name in names))
+    listed = F.array(*map(F.lit, names))
+    # Each table is listed once with no rows, so that empty ones have a count too.
+    none = spark.range(1).select(F.explode(listed).alias("report_name"), F.lit(0).alias("rows"))
+    counted = none.unionByName(rows.select(table.alias("report_name"), F.lit(1).alias("rows")))
+    return (
+        counted.groupBy("report_name")
+        .agg(F.sum("rows").alias("row_count"))
+        .coalesce(1)
+        .sortWithinPartitions(F.array_position(listed, F.col("report_name")))
+    )
+
+
 def write_reports(
     spark: SparkSession,
     star: Star,
@@ -95,15 +115,7 @@ def write_reports(
 
     with ThreadPoolExecutor(AT_ONCE) as pool:
         list(pool.map(write, reports))
-    counts = [
-        spark.read.parquet(f"{run}/{name}")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("report_name"), "row_count")
-        for name in reports
-    ]
-    reduce(DataFrame.unionByName, counts).coalesce(1).write.mode("overwrite").parquet(
-        f"{run}/_manifest"
-    )
+    stored_rows(spark, run, list(reports)).write.mode("overwrite").parquet(f"{run}/_manifest")
     storage.write_atomically(f"{output_root}/CURRENT", f"{snapshot}-{number}")
     return spark.read.parquet(f"{run}/_manifest")
 

@@ -134,3 +134,14 @@ def test_totals_are_of_one_run(spark, inputs, scratch_dir, monkeypatch):
     monkeypatch.setattr(suites, "current_run", lambda *args: looked.append(args) or current_run(*args))
     assert suites.report_totals(spark, root, list(reports)).count() == 3
     assert len(looked) == 1
+
+
+def test_rows_of_all_tables_are_counted_in_one_pass(spark, scratch_dir):
+    run, sizes = f"{scratch_dir}/suite-counts of a day", {"wide": 5, "empty": 0, "narrow": 2}
+    for name, rows in sizes.items():
+        frame = spark.range(rows).repartition(3)
+        (frame.withColumn("label", F.lit("x")) if name == "wide" else frame).write.parquet(f"{run}/{name}")
+    counts = suites.stored_rows(spark, run, list(sizes))
+    assert [tuple(r) for r in counts.collect()] == list(sizes.items())
+    assert counts.dtypes == [("report_name", "string"), ("row_count", "bigint")]
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
