@@ -17,6 +17,10 @@ from ledgerlens.operators.rollups import (
     by_dimension_key,
     enrich,
     rollup_by_key,
+    totals_by_key,
+    totals_by_order,
+    totals_with_orders,
+    unmatched_orders,
 )
 from ledgerlens.operators.shaping import (
     classify,
@@ -53,6 +57,10 @@ __all__ = [
     "rank_leaders",
     "rollup_by_key",
     "top_rows",
+    "totals_by_key",
+    "totals_by_order",
+    "totals_with_orders",
+    "unmatched_orders",
     "with_distinct_counts",
     "with_lag_change",
     "with_moving_mean",

Share the totals by customer and product between the reports of a run

Symptom: catalog_refresh reads the order lines once or more for each of its reports, and all written tables again at the end.
Evidence: It scanned the 0.6 million lines 49 times. 24 of these scans were for totals by customer or product, of which each report took other columns.
Fix: These totals now have the same plan in every report, and a run keeps them on disk until its tables are written, so Spark works each out once. A report alone still computes only what it needs. Row counts of the published tables come from the manifest, which has counted the same files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2309 -> 1769 s, shuffle 8.76 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 11.75 -> 7.10 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 11412 -> 7943 s, shuffle 57.21 -> 39.42 GB, spill 0.00 -> 0.00 GB, read 70.16 -> 42.36 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 2455 -> 1784 s, shuffle 8.85 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 11.48 -> 7.04 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -16,6 +16,10 @@ That is exact for sums, counts, minima and maxima.  Distinct order counts do not
 up across merged keys, so when a report needs them the first step groups by
 ``(key, order_number)`` instead: that shuffle spreads a hot key over its many orders.
 
+The first step has one plan for each key, whatever a report needs of it: it works out all of
+:data:`TOTALS`, and Spark leaves out those that nothing reads.  So a run over many reports
+can persist these totals, and Spark reads the lines once for all of them.
+
 Grouping semantics follow the reports: unmatched lines -- a NULL key or a key that no
 dimension row has -- all fall into one group whose dimension key is NULL.
 """
@@ -75,6 +79,9 @@ MEASURES: dict[str, Measure] = {
     )
 }
 
+#: Measures that the totals of every rollup have.
+TOTALS = ("total_revenue", "total_quantity", "amount_count", "first_order_date", "last_order_date")
+
 
 def _over_lines(names: Sequence[str]) -> list[Column]:
     return [MEASURES[n].over_lines().alias(n) for n in names]
@@ -84,6 +91,37 @@ def _merged(names: Sequence[str]) -> list[Column]:
     return [MEASURES[n].merge(n).alias(n) for n in names]
 
 
+def _with_totals(measures: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*TOTALS, *measures]))
+
+
+def totals_by_key(sales: DataFrame, key: str, measures: Sequence[str] = ()) -> DataFrame:
+    """:data:`TOTALS` and ``measures`` of the lines of each ``key``, NULL included."""
+    return sales.groupBy(key).agg(*_over_lines(_with_totals(measures)))
+
+
+def totals_by_order(sales: DataFrame, key: str, measures: Sequence[str] = ()) -> DataFrame:
+    """As :func:`totals_by_key`, for each ``key`` and order number."""
+    return sales.groupBy(key, "order_number").agg(*_over_lines(_with_totals(measures)))
+
+
+def totals_with_orders(sales: DataFrame, key: str, measures: Sequence[str] = ()) -> DataFrame:
+    """As :func:`totals_by_key`, with ``total_orders``: distinct non-NULL order numbers.
+
+    Lines are first combined by key and order, which spreads a hot key over its many orders.
+    """
+    return totals_by_order(sales, key, measures).groupBy(key).agg(
+        *_merged(_with_totals(measures)), F.count("order_number").alias("total_orders")
+    )
+
+
+def unmatched_orders(pairs: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """One row: distinct orders among ``pairs`` whose ``key`` is NULL or not in ``dimension``."""
+    known = dimension.select(F.col(key).alias("known_key"))
+    unmatched = pairs.join(known, F.col(key) == F.col("known_key"), "left_anti")
+    return unmatched.agg(F.countDistinct("order_number").alias("unmatched_orders"))
+
+
 @dataclass(frozen=True)
 class KeyRollup:
     """Per-key aggregates of the fact, before and after attaching the dimension.
@@ -118,13 +156,11 @@ def rollup_by_key(
     """
     measures = tuple(measures)
     if orders:
-        pairs = sales.groupBy(key, "order_number").agg(*_over_lines(measures))
-        per_key = pairs.groupBy(key).agg(
-            *_merged(measures), F.count("order_number").alias("total_orders")
-        )
+        pairs = totals_by_order(sales, key, measures)
+        per_key = totals_with_orders(sales, key, measures).select(key, *measures, "total_orders")
     else:
         pairs = None
-        per_key = sales.groupBy(key).agg(*_over_lines(measures))
+        per_key = totals_by_key(sales, key, measures).select(key, *measures)
     dim = dimension.select(F.col(key).alias("dim_key"), *attributes)
     enriched = per_key.join(dim, F.col(key) == F.col("dim_key"), "left")
     return KeyRollup(key, measures, tuple(attributes), per_key, enriched, pairs, dimension)
@@ -147,9 +183,7 @@ def by_dimension_key(rollup: KeyRollup) -> DataFrame:
     if rollup.pairs is None:
         return rows.select(F.col("dim_key").alias(key), *attrs, *measures)
     # An order can have several unknown keys, so theirs are counted from the lines.
-    known = rollup.dimension.select(F.col(key).alias("known_key"))
-    unmatched = rollup.pairs.join(known, F.col(key) == F.col("known_key"), "left_anti")
-    counted = unmatched.agg(F.countDistinct("order_number").alias("unmatched_orders"))
+    counted = unmatched_orders(rollup.pairs, rollup.dimension, key)
     total = F.when(F.col("dim_key").isNull(), F.col("unmatched_orders")).otherwise(F.col("total_orders"))
     return rows.crossJoin(F.broadcast(counted)).select(
         F.col("dim_key").alias(key), *attrs, *measures, total.alias("total_orders")

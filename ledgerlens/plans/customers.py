@@ -34,6 +34,7 @@ from ledgerlens.operators import (
     classify,
     rank_leaders,
     rollup_by_key,
+    totals_with_orders,
     with_share,
 )
 from ledgerlens.plans._common import (
@@ -362,8 +363,8 @@ def buyer_retention(sales: DataFrame, repeat_max: int = 5) -> DataFrame:
     Orders are distinct non-NULL order numbers per fact customer key.  A key with no
     countable order is a ``Loyal Buyer``; the NULL-key group counts no customer.
     """
-    orders = sales.groupBy("customer_key").agg(F.countDistinct("order_number").alias("orders"))
-    n = F.col("orders")
+    orders = totals_with_orders(sales, "customer_key").select("customer_key", "total_orders")
+    n = F.col("total_orders")
     buyer_type = classify(
         [(n == 1, "One-time Buyer"), (n.between(2, repeat_max), "Repeat Buyer")], "Loyal Buyer"
     )

@@ -34,15 +34,18 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import inspect
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens import __version__
+from ledgerlens.operators import totals_by_key, totals_by_order, totals_with_orders, unmatched_orders
 from ledgerlens.plans import customers, exploration, products, trends
 from ledgerlens.plans._common import DEFAULT_AS_OF, Job
 from ledgerlens.plans._storage import Storage, report_root
@@ -86,6 +89,38 @@ def stored_rows(spark: SparkSession, run: str, names: Sequence[str]) -> DataFram
     )
 
 
+def shared_results(star: Star) -> list[DataFrame]:
+    """What several reports start from, in the form that they build it: a row for each key at most."""
+    orders = totals_by_order(star.sales, "customer_key")
+    return [
+        totals_by_key(star.sales, "customer_key"),
+        totals_by_key(star.sales, "product_key"),
+        totals_with_orders(star.sales, "customer_key"),
+        unmatched_orders(orders, star.customers, "customer_key"),
+    ]
+
+
+@contextmanager
+def kept(spark: SparkSession, frames: Sequence[DataFrame]) -> Iterator[None]:
+    """Work out each of ``frames`` once, when a report first needs it, and keep it until the end.
+
+    They are kept on disk, so they take no memory from the reports.
+    """
+    # Small partitions are joined, as everywhere else, so that reading them takes few tasks.
+    joins_partitions = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(joins_partitions)
+    spark.conf.set(joins_partitions, "true")
+    try:
+        persisted = [frame.persist(StorageLevel.DISK_ONLY) for frame in frames]
+    finally:
+        spark.conf.set(joins_partitions, before)
+    try:
+        yield
+    finally:
+        for frame in persisted:
+            frame.unpersist()
+
+
 def write_reports(
     spark: SparkSession,
     star: Star,
@@ -113,7 +148,7 @@ def write_reports(
         if not (resume and storage.exists(f"{target}/_SUCCESS")):
             report(*(args[t] for t in tables)).write.mode("overwrite").parquet(target)
 
-    with ThreadPoolExecutor(AT_ONCE) as pool:
+    with kept(spark, shared_results(star)), ThreadPoolExecutor(AT_ONCE) as pool:
         list(pool.map(write, reports))
     stored_rows(spark, run, list(reports)).write.mode("overwrite").parquet(f"{run}/_manifest")
     storage.write_atomically(f"{output_root}/CURRENT", f"{snapshot}-{number}")
@@ -194,22 +229,20 @@ def catalog_refresh(
     star = read_catalog_star(spark, source)
     root = output_root or f"{report_root(spark)}/catalog/{target}"
     # Nothing tells whether views have changed, so finished tables of a stopped run are written again.
-    write_reports(spark, star, reports_as_of(reports, as_of), root, f"from-{source}", resume=False)
+    manifest = write_reports(spark, star, reports_as_of(reports, as_of), root, f"from-{source}", resume=False)
     run = current_run(spark, root)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {target}")
-    found = []
+    columns = []
     for name in reports:
         _register(spark, f"{target}.{name}", f"{run}/{name}")
-        rows = spark.table(f"{target}.{name}")
-        found.append(
-            rows.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(target).alias("table_schema"),
-                F.lit(name).alias("table_name"),
-                F.lit(len(rows.columns)).cast("bigint").alias("column_count"),
-                "row_count",
-            )
-        )
-    return reduce(DataFrame.unionByName, found)
+        columns += [F.lit(name), F.lit(len(spark.table(f"{target}.{name}").columns)).cast("bigint")]
+    # The tables read the files of this run, and the manifest has counted their rows.
+    return manifest.select(
+        F.lit(target).alias("table_schema"),
+        F.col("report_name").alias("table_name"),
+        F.create_map(*columns)[F.col("report_name")].alias("column_count"),
+        "row_count",
+    )
 
 
 def run_suite(

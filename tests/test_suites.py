@@ -9,9 +9,9 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import exploration, suites, trends
+from ledgerlens.plans import customers, exploration, products, suites, trends
 from ledgerlens.sources import pin_snapshot, read_star
-from tests.conftest import duck_connection
+from tests.conftest import EDGE_SALES, duck_connection, make_star, normalise
 
 
 @pytest.fixture()
@@ -145,3 +145,34 @@ def test_rows_of_all_tables_are_counted_in_one_pass(spark, scratch_dir):
     assert [tuple(r) for r in counts.collect()] == list(sizes.items())
     assert counts.dtypes == [("report_name", "string"), ("row_count", "bigint")]
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+
+
+def test_reports_of_a_run_share_their_totals(spark, inputs, scratch_dir):
+    plans = {}
+
+    def looked_at(name, report):
+        def look(*tables):
+            rows = report(*tables)
+            plans[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+            return rows
+
+        return look
+
+    shared = {**customers.REPORTS, "margin": products.REPORTS["product_margin"]}
+    reports = {name: (looked_at(name, report), tables) for name, (report, tables) in shared.items()}
+    suites.run_suite(spark, inputs, reports, f"{scratch_dir}/suite-shared", resume=False)
+    assert [name for name in shared if "InMemoryRelation" not in plans[name]] == []
+    star = read_star(spark, inputs)
+    later = customers.country_share(star.sales, star.customers)  # nothing is kept beyond the run
+    assert "InMemoryRelation" not in later._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("sales", [EDGE_SALES + EDGE_SALES[:7], []])
+def test_shared_totals_change_no_report(spark, scratch_dir, sales):
+    star, root = make_star(spark, sales=sales), f"{scratch_dir}/suite-of-{len(sales)}"
+    tables = {"star": star, "sales": star.sales, "customers": star.customers, "products": star.products}
+    suites.write_reports(spark, star, suites.DASHBOARD, root, "edge")
+    for name, (report, needs) in suites.DASHBOARD.items():
+        alone, stored = report(*(tables[t] for t in needs)), suites.read_report(spark, root, name)
+        assert stored.dtypes == alone.dtypes, name
+        assert normalise(stored.collect()) == normalise(alone.collect()), name
