Share totals by month and category, and sum stored revenue in few passes

Symptom: decimal_money_refresh works out the same totals by month and category for several reports, and scans each of its 48 written tables again to sum their revenue.
Evidence: Three reports each summed all lines by month, two by category, and the headline figures looked for distinct buyers and products that the totals by customer and product already list. Summing the revenue took an aggregation of its own for each table.
Fix: These reports now start from the same plans, which a run works out once. Revenue is summed in one pass over all tables that store it with the same type. A report alone has the same plan as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2840 -> 2021 s, shuffle 10.57 -> 7.32 GB, spill 0.00 -> 0.00 GB, read 11.76 -> 7.10 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 14639 -> 9122 s, shuffle 69.18 -> 47.26 GB, spill 0.00 -> 0.00 GB, read 70.17 -> 42.48 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2824 -> 1885 s, shuffle 10.67 -> 7.38 GB, spill 0.00 -> 0.00 GB, read 11.48 -> 6.99 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -30,11 +30,11 @@ from ledgerlens.functions import (
 from ledgerlens.operators import (
     by_attributes,
     distinct_total,
-    enrich,
     profile_columns,
     profile_tables,
     rollup_by_key,
     top_rows,
+    totals_by_key,
 )
 from ledgerlens.plans._common import (
     DEFAULT_AS_OF,
@@ -44,6 +44,7 @@ from ledgerlens.plans._common import (
     sql_trunc_mean,
     star_job,
 )
+from ledgerlens.plans.products import category_totals
 from ledgerlens.sources import DEFAULT_NAMESPACE, SCHEMAS, Star
 
 # -- profiles ----------------------------------------------------------------------
@@ -274,8 +275,8 @@ def overall_kpis(sales: DataFrame) -> DataFrame:
     )
     return sums.select(
         distinct_total(sales, "order_number").alias("total_orders"),
-        distinct_total(sales, "customer_key").alias("total_customers"),
-        distinct_total(sales, "product_key").alias("total_products"),
+        distinct_total(totals_by_key(sales, "customer_key"), "customer_key").alias("total_customers"),
+        distinct_total(totals_by_key(sales, "product_key"), "product_key").alias("total_products"),
         "total_revenue",
         "total_quantity",
         "avg_unit_price",
@@ -319,18 +320,9 @@ GROUP BY c.country ORDER BY total_revenue DESC NULLS LAST
 
 def revenue_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and distinct orders per product category; an order counts in each category it touches."""
-    lines = enrich(
-        sales.select("product_key", "order_number", "sales_amount"),
-        products,
-        "product_key",
-        ["category"],
-    )
     return (
-        lines.groupBy("category")
-        .agg(
-            exact_sum("sales_amount").alias("total_revenue"),
-            F.countDistinct("order_number").alias("total_orders"),
-        )
+        category_totals(sales, products)
+        .select("category", "total_revenue", "total_orders")
         .orderBy(F.col("total_revenue").desc_nulls_last())
     )
 

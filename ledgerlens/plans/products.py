@@ -166,8 +166,8 @@ ORDER BY total_revenue DESC NULLS LAST, product_name ASC NULLS FIRST, category A
 """
 
 
-def category_share(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Products, orders, quantity, revenue and revenue share per category.
+def category_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Products, orders, quantity and revenue per category.
 
     ``total_products`` counts matched dimension keys, so unmatched lines add none;
     an order counts in every category it touches.
@@ -178,12 +178,17 @@ def category_share(sales: DataFrame, products: DataFrame) -> DataFrame:
         "product_key",
         ["category"],
     )
-    totals = lines.groupBy("category").agg(
+    return lines.groupBy("category").agg(
         F.countDistinct("dim_key").alias("total_products"),
         F.countDistinct("order_number").alias("total_orders"),
         exact_sum("quantity").alias("total_quantity"),
         exact_sum("sales_amount").alias("total_revenue"),
     )
+
+
+def category_share(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`category_totals` and each category's revenue share."""
+    totals = category_totals(sales, products)
     return with_share(totals, "total_revenue", "revenue_share_pct").orderBy(_by_revenue())
 
 

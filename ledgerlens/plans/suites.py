@@ -34,13 +34,14 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import inspect
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,17 +71,21 @@ DASHBOARD: dict[str, ReportSpec] = {
 AT_ONCE = 6
 
 
+def _table_name() -> Column:
+    """Name of the table that a row of several tables of a run was read from."""
+    return F.element_at(F.split("_metadata.file_path", "/"), -2)
+
+
 def stored_rows(spark: SparkSession, run: str, names: Sequence[str]) -> DataFrame:
     """``report_name`` and ``row_count`` of the tables of ``run``, in the order of ``names``.
 
     One pass over the files of all tables counts their rows.  No column is read, so their schemas don't matter.
     """
-    table = F.element_at(F.split("_metadata.file_path", "/"), -2)
     rows = spark.read.schema(StructType()).parquet(*(f"{run}/{name}" for name in names))
     listed = F.array(*map(F.lit, names))
     # Each table is listed once with no rows, so that empty ones have a count too.
     none = spark.range(1).select(F.explode(listed).alias("report_name"), F.lit(0).alias("rows"))
-    counted = none.unionByName(rows.select(table.alias("report_name"), F.lit(1).alias("rows")))
+    counted = none.unionByName(rows.select(_table_name().alias("report_name"), F.lit(1).alias("rows")))
     return (
         counted.groupBy("report_name")
         .agg(F.sum("rows").alias("row_count"))
@@ -90,13 +95,18 @@ def stored_rows(spark: SparkSession, run: str, names: Sequence[str]) -> DataFram
 
 
 def shared_results(star: Star) -> list[DataFrame]:
-    """What several reports start from, in the form that they build it: a row for each key at most."""
+    """What several reports start from, in the form that they build it.
+
+    Each has a row for each customer, product, month or category at most.
+    """
     orders = totals_by_order(star.sales, "customer_key")
     return [
         totals_by_key(star.sales, "customer_key"),
         totals_by_key(star.sales, "product_key"),
         totals_with_orders(star.sales, "customer_key"),
         unmatched_orders(orders, star.customers, "customer_key"),
+        trends.monthly_totals(star.sales),
+        products.category_totals(star.sales, star.products),
     ]
 
 
@@ -175,18 +185,26 @@ def report_totals(spark: SparkSession, output_root: str, names: Sequence[str]) -
     ``revenue_total`` is the sum of a result set's ``total_revenue`` with its cents, and NULL if it has
     no such column or value.
     """
-    run, totals = current_run(spark, output_root), []
+    run = current_run(spark, output_root)
     if run is None:
         raise FileNotFoundError(f"no complete run under {output_root}")
+    by_type = defaultdict(list)
     for name in names:
-        rows = spark.read.parquet(f"{run}/{name}")
-        revenue = F.sum("total_revenue") if "total_revenue" in rows.columns else F.lit(None)
-        totals.append(
-            rows.agg(
-                F.count(F.lit(1)).alias("row_count"), revenue.cast("decimal(38,2)").alias("revenue_total")
-            ).select(F.lit(name).alias("report_name"), "row_count", "revenue_total")
-        )
-    return reduce(DataFrame.unionByName, totals)
+        table = f"{run}/{name}"
+        by_type[dict(spark.read.parquet(table).dtypes).get("total_revenue")].append(table)
+    by_type.pop(None, None)
+    # One pass over all tables whose revenue has the same type.
+    revenue = [
+        spark.read.schema(f"total_revenue {kind}")
+        .parquet(*tables)
+        .groupBy(_table_name().alias("report_name"))
+        .agg(F.sum("total_revenue").cast("decimal(38,2)").alias("revenue_total"))
+        for kind, tables in by_type.items()
+    ]
+    counts = stored_rows(spark, run, names)
+    if not revenue:
+        return counts.withColumn("revenue_total", F.lit(None).cast("decimal(38,2)"))
+    return counts.join(reduce(DataFrame.unionByName, revenue), "report_name", "left")
 
 
 def reports_as_of(reports: Mapping[str, ReportSpec], as_of: dt.date) -> dict[str, ReportSpec]:

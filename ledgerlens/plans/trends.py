@@ -40,11 +40,15 @@ def dated_lines(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("order_date").isNotNull())
 
 
-def _monthly_revenue(sales: DataFrame) -> DataFrame:
+def monthly_totals(sales: DataFrame) -> DataFrame:
+    """Revenue and quantity per calendar month, which all monthly reports start from."""
     return dated_lines(sales).groupBy(
         order_year("order_date").alias("order_year"),
         order_month("order_date").alias("order_month"),
-    ).agg(exact_sum("sales_amount").alias("total_revenue"))
+    ).agg(
+        exact_sum("sales_amount").alias("total_revenue"),
+        exact_sum("quantity").alias("total_quantity"),
+    )
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:
@@ -58,16 +62,12 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
         order_month("order_date").alias("order_month"),
         "order_number",
         "customer_key",
-        "sales_amount",
-        "quantity",
-    )
-    period = ["order_year", "order_month"]
-    sums = lines.groupBy(*period).agg(
-        exact_sum("sales_amount").alias("total_revenue"),
-        exact_sum("quantity").alias("total_quantity"),
     )
     monthly = with_distinct_counts(
-        sums, lines, period, {"total_orders": "order_number", "total_customers": "customer_key"}
+        monthly_totals(sales),
+        lines,
+        ["order_year", "order_month"],
+        {"total_orders": "order_number", "total_customers": "customer_key"},
     )
     return monthly.select(
         "order_year",
@@ -126,8 +126,8 @@ FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
 
 def _growth(sales: DataFrame, offset: int, previous: str, change: str, pct: str) -> DataFrame:
     grown = with_lag_change(
-        _monthly_revenue(sales), "total_revenue", ["order_year", "order_month"], offset,
-        previous, change, pct,
+        monthly_totals(sales).drop("total_quantity"), "total_revenue", ["order_year", "order_month"],
+        offset, previous, change, pct,
     )
     return grown.select(
         "order_year",

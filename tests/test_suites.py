@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import shutil
 import threading
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import customers, exploration, products, suites, trends
+from ledgerlens.plans import customers, exploration, suites, trends
 from ledgerlens.sources import pin_snapshot, read_star
 from tests.conftest import EDGE_SALES, duck_connection, make_star, normalise
 
@@ -158,7 +159,8 @@ def test_reports_of_a_run_share_their_totals(spark, inputs, scratch_dir):
 
         return look
 
-    shared = {**customers.REPORTS, "margin": products.REPORTS["product_margin"]}
+    others = ("monthly_trend", "mom_growth", "yoy_growth", "product_margin", "category_share", "revenue_by_category", "overall_kpis")
+    shared = {**customers.REPORTS, **{name: suites.DASHBOARD[name] for name in others}}
     reports = {name: (looked_at(name, report), tables) for name, (report, tables) in shared.items()}
     suites.run_suite(spark, inputs, reports, f"{scratch_dir}/suite-shared", resume=False)
     assert [name for name in shared if "InMemoryRelation" not in plans[name]] == []
@@ -176,3 +178,26 @@ def test_shared_totals_change_no_report(spark, scratch_dir, sales):
         alone, stored = report(*(tables[t] for t in needs)), suites.read_report(spark, root, name)
         assert stored.dtypes == alone.dtypes, name
         assert normalise(stored.collect()) == normalise(alone.collect()), name
+
+
+def test_totals_of_tables_with_and_without_revenue(spark, scratch_dir):
+    root = f"{scratch_dir}/suite-revenue"
+    tables = {
+        "whole": "SELECT * FROM VALUES (1L), (NULL), (41L) AS t(total_revenue)",
+        "cents": "SELECT * FROM VALUES (1.25BD), (2.50BD) AS t(total_revenue)",
+        "unknown": "SELECT CAST(NULL AS BIGINT) AS total_revenue",
+        "empty": "SELECT 1L AS total_revenue WHERE false",
+        "other": "SELECT 1 AS total_orders",
+    }
+    reports = {name: (lambda _, sql=sql: spark.sql(sql), ("sales",)) for name, sql in tables.items()}
+    suites.write_reports(spark, make_star(spark), reports, root, "made-up")
+    totals = suites.report_totals(spark, root, list(tables))
+    got = {r["report_name"]: (r["row_count"], r["revenue_total"]) for r in totals.collect()}
+    assert got == {
+        "whole": (3, Decimal("42.00")),
+        "cents": (2, Decimal("3.75")),
+        "unknown": (1, None),
+        "empty": (0, None),
+        "other": (1, None),
+    }
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 3
